@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,8 +33,15 @@ def staged_schema(entity: str) -> T.StructType:
 
 
 def load_batch(files: DataFrame, stage_uri: str, entity: str, landing_dir: str, quarantine_dir: str,
-               load_id: str, loaded_at: _dt.datetime, action: str | None = None) -> bool:
-    """Parse one batch of whole files and append it to landing and quarantine; False if already loaded."""
+               load_id: str, loaded_at: _dt.datetime, action: str | None = None,
+               stagger_files: bool = False) -> bool:
+    """Parse one batch of whole files and append it to landing and quarantine; False if already loaded.
+
+    All rows of the batch share the load time ``loaded_at``, unless
+    ``stagger_files``: then the files, in file-name order, are stamped one
+    millisecond apart from ``loaded_at`` on, so each file is later than the one
+    before it.
+    """
     spark = files.sparkSession
     folder = f"{landing_dir.rstrip('/')}/load_id={load_id}"
     if path_exists(spark, f"{folder}/{COMMIT_MARKER}"):
@@ -43,6 +50,13 @@ def load_batch(files: DataFrame, stage_uri: str, entity: str, landing_dir: str,
     parsed = parse_staged(files, stage_uri, schema).persist()
     try:
         at = F.lit(loaded_at).cast("timestamp_ntz")
+        if stagger_files:
+            # One row per file of the batch: the window orders file names only.
+            order = parsed.select("file_name").distinct().withColumn(
+                "_file_seq", F.row_number().over(Window.orderBy("file_name")) - 1
+            )
+            parsed = parsed.join(F.broadcast(order), "file_name")
+            at = F.timestamp_add("MILLISECOND", F.col("_file_seq"), at)
         good = parsed.filter(F.col("reject_reason").isNull()).select(
             *schema.fieldNames(), "file_name", "line_no", at.alias("ingestion_time"),
             *([F.lit(action).alias("action")] if action else []),
@@ -59,7 +73,8 @@ def load_batch(files: DataFrame, stage_uri: str, entity: str, landing_dir: str,
 
 
 def start_ingest(spark: SparkSession, stage_dir: str, entity: str, landing_dir: str, quarantine_dir: str,
-                 checkpoint: str, trigger: dict | None = None, action: str | None = None):
+                 checkpoint: str, trigger: dict | None = None, action: str | None = None,
+                 not_before: _dt.datetime | None = None, stagger_files: bool = False):
     """Start the file stream of ``stage_dir/<entity>`` into the landing table; returns the query.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default runs
@@ -76,8 +91,10 @@ def start_ingest(spark: SparkSession, stage_dir: str, entity: str, landing_dir:
         if batch.isEmpty():
             return
         loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        if not_before is not None and loaded_at <= not_before:
+            loaded_at = not_before + _dt.timedelta(milliseconds=1)
         load_batch(batch, stage_uri, entity, landing_dir, quarantine_dir, f"ingest-{batch_id:06d}",
-                   loaded_at, action)
+                   loaded_at, action, stagger_files)
 
     return (
         files.writeStream.foreachBatch(each_batch)
@@ -88,9 +105,14 @@ def start_ingest(spark: SparkSession, stage_dir: str, entity: str, landing_dir:
 
 
 def ingest_files(spark: SparkSession, stage_dir: str, entity: str, landing_dir: str, quarantine_dir: str,
-                 checkpoint: str, action: str | None = None) -> DataFrame:
-    """Load every staged file not yet loaded, wait for it, and return the landing table."""
-    query = start_ingest(spark, stage_dir, entity, landing_dir, quarantine_dir, checkpoint, action=action)
+                 checkpoint: str, action: str | None = None, not_before: _dt.datetime | None = None,
+                 stagger_files: bool = False) -> DataFrame:
+    """Load every staged file not yet loaded, wait for it, and return the landing table.
+
+    ``not_before`` keeps load times after existing landing rows.
+    """
+    query = start_ingest(spark, stage_dir, entity, landing_dir, quarantine_dir, checkpoint, action=action,
+                         not_before=not_before, stagger_files=stagger_files)
     query.awaitTermination()
     return read_landing(spark, landing_dir, entity, action=action is not None)
 
