@@ -28,6 +28,10 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return f"{self.root}/v={version}"
 
+    def consumed_path(self, version: int) -> str:
+        """Where the source files of the batch that made ``version`` are listed."""
+        return f"{self.root}/_consumed/v={version}"
+
     def is_committed(self, version: int) -> bool:
         return path_exists(self.spark, f"{self.path(version)}/{COMMIT_MARKER}")
 

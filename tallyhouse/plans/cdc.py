@@ -54,7 +54,7 @@ def apply_batch(entity: str, table: VersionedTable, changes: DataFrame, version:
 
     Skips the run when the batch is empty or ``version`` is already committed
     (a replay). The manifest records the merge counts; the batch's source
-    files are written beside the version, marking those changes consumed.
+    files are listed beside the versions, marking those changes consumed.
     Returns the current table and the merge message.
     """
     spark = table.spark
@@ -69,9 +69,7 @@ def apply_batch(entity: str, table: VersionedTable, changes: DataFrame, version:
     message = f"Merged {counts['rows_merged']} rows."
     manifest = {"entity": entity, "version": version, "changes_consumed": consumed,
                 "message": message, **counts, **(extra_manifest or {})}
-    files_path = f"{table.path(version)}/_consumed_files"
-    if not path_exists(spark, f"{files_path}/_SUCCESS"):
-        changes.select("file_name").distinct().write.mode("overwrite").parquet(files_path)
+    changes.select("file_name").distinct().write.mode("overwrite").parquet(table.consumed_path(version))
     table.publish(outcome.merged, version, manifest)
     merged = table.read(version)
     if view:

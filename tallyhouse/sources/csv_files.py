@@ -33,6 +33,8 @@ def csv_reader(spark: SparkSession, schema: T.StructType, mode: str = "PERMISSIV
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", mode)
     )
 
@@ -42,6 +44,7 @@ def write_csv(df: DataFrame, path: str, gzip: bool = False) -> None:
     writer = (
         df.coalesce(1).write.mode("overwrite").option("header", "true").option("quote", '"')
         .option("escape", '"').option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     )
     if gzip:
         writer = writer.option("compression", "gzip")

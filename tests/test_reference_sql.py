@@ -74,7 +74,7 @@ JOBS = {
 
 
 def test_every_reference_statement_has_a_job():
-    missing = set(oracle_sql.ORACLES) - set(JOBS) - {"bulk_load_raw_tables"}
+    missing = set(oracle_sql.ORACLES) - set(JOBS)
     assert not missing
 
 
