@@ -172,11 +172,35 @@ def unsupplied_line_pairs(lineitem: DataFrame, partsupp: DataFrame) -> DataFrame
 
 # Approximate aggregates for dashboards at scale.
 
-def daily_distinct_customers_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact lines and HyperLogLog++ distinct customers per order date."""
-    return fact.filter(F.col("order_date").isNotNull()).groupBy("order_date").agg(
+EXACT_BELOW = 1000
+
+
+def daily_distinct_customers_approx(fact: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Exact lines and approximate distinct customers per order date.
+
+    Every day gets a HyperLogLog++ estimate (``rsd`` relative standard
+    deviation, a few standard deviations inside 5% for large days). Register
+    collisions make tiny days miss by one, so days estimated below
+    ``exact_below`` are counted exactly instead: their (day, customer) pairs
+    number at most ``exact_below`` per day, so that pass is bounded by the
+    calendar, not by the data.
+    """
+    dated = fact.filter(F.col("order_date").isNotNull())
+    est = dated.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("customer_key", rsd).alias("approx_customers"),
+        F.approx_count_distinct("customer_key", rsd).alias("_approx"),
+    )
+    small_days = est.filter(F.col("_approx") < exact_below).select("order_date")
+    exact = (
+        dated.filter(F.col("customer_key").isNotNull())
+        .join(small_days, "order_date", "left_semi")
+        .select("order_date", "customer_key").distinct()
+        .groupBy("order_date").agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    return est.join(exact, "order_date", "left").select(
+        "order_date", "lines",
+        F.when(F.col("_approx") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
+        .otherwise(F.col("_approx")).cast("bigint").alias("approx_customers"),
     )
 
 
