@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 INSERT = "INSERT"
@@ -62,18 +62,31 @@ def measured_bytes(df: DataFrame) -> int:
 
 @dataclass
 class MergeOutcome:
-    """A merge's new table, its counts and the batch's winners."""
+    """A merge's new table, its counts and the batch's winners.
+
+    ``observation`` collects rows_inserted, rows_updated and rows_deleted while
+    ``merged`` is written, so a caller that writes the table gets the counts
+    without a second pass; ``counts`` computes them on its own.
+    """
 
     merged: DataFrame
     counts: DataFrame
     winners: DataFrame
+    observation: Observation | None = None
+
+    def observed_counts(self) -> dict:
+        got = dict(self.observation.get) if self.observation is not None else {}
+        got = {k: int(got.get(k) or 0) for k in ("rows_inserted", "rows_updated", "rows_deleted")}
+        got["rows_merged"] = got["rows_inserted"] + got["rows_updated"] + got["rows_deleted"]
+        return got
 
 
 OUTCOMES = ["kept", "updated", "deleted", "inserted", "ignored"]
 
 
 def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], deletes: bool = True,
-                  action_col: str = "action", broadcast_limit_bytes: int | None = BROADCAST_LIMIT_BYTES) -> MergeOutcome:
+                  action_col: str = "action", broadcast_limit_bytes: int | None = BROADCAST_LIMIT_BYTES,
+                  persist_winners: bool = False) -> MergeOutcome:
     """Apply a batch of changes to ``target`` by key.
 
     Without ``deletes`` only INSERT changes are considered. Matched INSERT
@@ -85,12 +98,16 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], delete
     are broadcast: the target is streamed through a left join without being
     shuffled, and inserts come from an anti join of the winners with the
     matched keys. Larger batches use a shuffled full outer join.
+    ``persist_winners`` keeps the (batch-sized) winners cached for the caller,
+    who unpersists them after writing.
     """
     cols = target.columns
     types = {f.name: f.dataType for f in target.schema.fields}
     if not deletes:
         changes = changes.filter(F.col(action_col) == F.lit(INSERT))
     winners = latest_per_key(changes, keys, action_col=action_col)
+    if persist_winners:
+        winners = winners.persist()
     w = winners.select(
         *[F.col(c).cast(types[c]).alias(f"_w_{c}") for c in cols],
         F.col(action_col).alias("_w_action"), F.lit(True).alias("_w_present"),
@@ -133,9 +150,16 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], delete
         classified = classify(left.unionByName(unmatched))
     else:
         classified = classify(t.join(w, cond, "full_outer"))
-    merged = classified.filter(F.col("_outcome").isin("kept", "updated", "inserted")).select(*cols)
+    observation = Observation()
+    observed = classified.observe(
+        observation,
+        F.count_if(F.col("_outcome") == "inserted").alias("rows_inserted"),
+        F.count_if(F.col("_outcome") == "updated").alias("rows_updated"),
+        F.count_if(F.col("_outcome") == "deleted").alias("rows_deleted"),
+    )
+    merged = observed.filter(F.col("_outcome").isin("kept", "updated", "inserted")).select(*cols)
     counts = classified.groupBy("_outcome").agg(F.count(F.lit(1)).alias("rows"))
-    return MergeOutcome(merged=merged, counts=counts, winners=winners)
+    return MergeOutcome(merged=merged, counts=counts, winners=winners, observation=observation)
 
 
 def summarize_counts(counts: DataFrame) -> DataFrame:

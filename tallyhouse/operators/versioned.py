@@ -60,13 +60,18 @@ class VersionedTable:
     def manifest(self, version: int) -> dict:
         return json.loads(read_text(self.spark, f"{self.path(version)}/{MANIFEST}"))
 
-    def publish(self, df: DataFrame, version: int, manifest: dict | None = None) -> bool:
-        """Write ``df`` as ``version`` unless it is already committed; True if written."""
+    def publish(self, df: DataFrame, version: int, manifest=None) -> bool:
+        """Write ``df`` as ``version`` unless it is already committed; True if written.
+
+        ``manifest`` is a dict, or a function returning one that is called
+        after the rows are written (for counts gathered during the write).
+        """
         if self.is_committed(version):
             return False
         target = self.path(version)
         df.write.mode("overwrite").parquet(target)
-        write_text(self.spark, f"{target}/{MANIFEST}", json.dumps(manifest or {}, default=str))
+        content = manifest() if callable(manifest) else (manifest or {})
+        write_text(self.spark, f"{target}/{MANIFEST}", json.dumps(content, default=str))
         write_text(self.spark, f"{target}/{COMMIT_MARKER}", "")
         return True
 

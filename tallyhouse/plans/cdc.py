@@ -57,24 +57,32 @@ def apply_batch(entity: str, table: VersionedTable, changes: DataFrame, version:
     files are listed beside the versions, marking those changes consumed.
     Returns the current table and the merge message.
     """
-    spark = table.spark
     if table.is_committed(version):
         current = table.read(version)
         return current, table.manifest(version).get("message", "")
-    if changes.isEmpty():
-        return table.read(), NO_CHANGES
-    outcome = merge_entity(entity, table.read(), changes)
-    counts = summarize_counts(outcome.counts).first().asDict()
-    consumed = changes.count()
-    message = f"Merged {counts['rows_merged']} rows."
-    manifest = {"entity": entity, "version": version, "changes_consumed": consumed,
-                "message": message, **counts, **(extra_manifest or {})}
-    changes.select("file_name").distinct().write.mode("overwrite").parquet(table.consumed_path(version))
-    table.publish(outcome.merged, version, manifest)
+    changes = changes.persist()
+    try:
+        consumed = changes.count()
+        if consumed == 0:
+            return table.read(), NO_CHANGES
+        outcome = merge_entity(entity, table.read(), changes, persist_winners=True)
+        changes.select("file_name").distinct().write.mode("overwrite").parquet(table.consumed_path(version))
+        summary: dict = {}
+
+        def manifest() -> dict:
+            counts = outcome.observed_counts()
+            summary["message"] = f"Merged {counts['rows_merged']} rows."
+            return {"entity": entity, "version": version, "changes_consumed": consumed,
+                    "message": summary["message"], **counts, **(extra_manifest or {})}
+
+        table.publish(outcome.merged, version, manifest)
+        outcome.winners.unpersist()
+    finally:
+        changes.unpersist()
     merged = table.read(version)
     if view:
         merged.createOrReplaceTempView(view)
-    return merged, message
+    return merged, summary.get("message", table.manifest(version).get("message", ""))
 
 
 def merge_feed(spark: SparkSession, entity: str, target: DataFrame, feed: DataFrame,
