@@ -160,9 +160,11 @@ def stg_order_line_item(lineitem: DataFrame, orders: DataFrame, partsupp: DataFr
     ps = stg_product_supplier(partsupp).select(
         F.col("product_key").alias("_pk"), F.col("supplier_key").alias("_sk"), "supply_cost"
     )
-    joined = li.join(o, li["order_key"] == o["_ok"], "left").join(
-        ps, (F.col("product_key") == ps["_pk"]) & (F.col("supplier_key") == ps["_sk"]), "left"
-    )
+    # Supply costs first, orders second: the result stays hash-partitioned by
+    # order key, which order-level aggregates downstream reuse without a shuffle.
+    joined = li.join(
+        ps, (li["product_key"] == ps["_pk"]) & (li["supplier_key"] == ps["_sk"]), "left"
+    ).join(o, F.col("order_key") == o["_ok"], "left")
     return joined.select(
         *LINE_COLUMNS, "customer_key", "order_date", "order_status", "order_priority", "supply_cost"
     )
