@@ -80,3 +80,97 @@ class VersionedTable:
         df = self.read()
         df.createOrReplaceTempView(view)
         return df
+
+
+BUCKET = "_bucket"
+
+
+class BucketedVersionedTable(VersionedTable):
+    """A versioned table laid out in hash buckets of its key, rewritten bucket by bucket.
+
+    Version ``n`` holds only the buckets its batch touched, in
+    ``v=<n>/_bucket=<b>``; its manifest maps every bucket to the version
+    holding its current rows. A merge reads and rewrites the touched buckets
+    alone, so its cost follows the batch, not the table. The bucket list is at
+    most ``buckets`` entries long, whatever the data size.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 256,
+                 base: DataFrame | None = None):
+        super().__init__(spark, root, base)
+        self.keys = keys
+        self.buckets = buckets
+
+    def bucket_of(self):
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def bucket_path(self, version: int, bucket: int) -> str:
+        return f"{self.path(version)}/{BUCKET}={bucket}"
+
+    def layout(self, version: int | None = None) -> dict[int, int]:
+        v = self.latest_version() if version is None else version
+        if v is None:
+            return {}
+        return {int(b): int(src) for b, src in self.manifest(v).get("buckets", {}).items()}
+
+    def _schema(self, version: int):
+        from pyspark.sql import types as T
+
+        return T.StructType.fromJson(json.loads(self.manifest(version)["schema"]))
+
+    def read_buckets(self, buckets: list[int] | None = None, version: int | None = None) -> DataFrame:
+        """Rows of the given buckets (default: all) as of ``version`` (default: latest)."""
+        v = self.latest_version() if version is None else version
+        if v is None:
+            if self.base is None:
+                raise FileNotFoundError(f"no committed version under {self.root}")
+            if buckets is None:
+                return self.base
+            return self.base.filter(self.bucket_of().isin(list(buckets)))
+        layout = self.layout(v)
+        wanted = layout if buckets is None else {b: layout[b] for b in buckets if b in layout}
+        schema = self._schema(v)
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        paths = [self.bucket_path(src, b) for b, src in sorted(wanted.items())]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return self.read_buckets(None, version)
+
+    def publish_buckets(self, df: DataFrame, version: int, touched: list[int], manifest=None) -> bool:
+        """Write ``df`` (rows of the touched buckets only) as ``version``; True if written.
+
+        Buckets left empty by the batch drop out of the layout.
+        """
+        if self.is_committed(version):
+            return False
+        previous = self.layout()
+        schema = df.schema
+        target = self.path(version)
+        (df.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(target))
+        present = {int(name.split("=", 1)[1]) for name in list_dirs(self.spark, target)
+                   if name.startswith(f"{BUCKET}=")}
+        layout = dict(previous)
+        for b in touched:
+            if b in present:
+                layout[b] = version
+            else:
+                layout.pop(b, None)
+        content = manifest() if callable(manifest) else dict(manifest or {})
+        content["buckets"] = {str(b): v for b, v in sorted(layout.items())}
+        content["schema"] = schema.json()
+        write_text(self.spark, f"{target}/{MANIFEST}", json.dumps(content, default=str))
+        write_text(self.spark, f"{target}/{COMMIT_MARKER}", "")
+        return True
+
+    def latest_version(self) -> int | None:
+        """The highest committed version, checking from the newest folder down."""
+        names = [n for n in list_dirs(self.spark, self.root) if n.startswith("v=") and n[2:].isdigit()]
+        for v in sorted((int(n[2:]) for n in names), reverse=True):
+            if self.is_committed(v):
+                return v
+        return None

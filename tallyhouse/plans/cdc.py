@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.changes import (
     MergeOutcome, latest_per_key, merge_changes, merge_message, summarize_counts, table_changes,
 )
-from tallyhouse.operators.versioned import VersionedTable
+from tallyhouse.operators.versioned import BucketedVersionedTable
 from tallyhouse.sources.schemas import ENTITY_KEYS, ENTITY_TABLES, RAW_SCHEMAS
 from tallyhouse.sources.tables import Sources, conform
 from tallyhouse.workspace import new_run_dir, path_exists
@@ -48,26 +48,33 @@ def merge_lineitem(target: DataFrame, changes: DataFrame) -> MergeOutcome:
     return merge_entity("lineitem", target, changes)
 
 
-def apply_batch(entity: str, table: VersionedTable, changes: DataFrame, version: int,
+def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame, version: int,
                 view: str | None = None, extra_manifest: dict | None = None) -> tuple[DataFrame, str]:
     """Merge ``changes`` into the table's latest version and publish it as ``version``.
 
-    Skips the run when the batch is empty or ``version`` is already committed
-    (a replay). The manifest records the merge counts; the batch's source
-    files are listed beside the versions, marking those changes consumed.
-    Returns the current table and the merge message.
+    Only the hash buckets holding the batch's keys are read and rewritten (all
+    of them for the first version, built from the base table). Skips the run
+    when the batch is empty or ``version`` is already committed (a replay).
+    The manifest records the merge counts, gathered while the rows are
+    written; the batch's source files are listed beside the versions, marking
+    those changes consumed. Returns the current table and the merge message.
     """
     if table.is_committed(version):
         current = table.read(version)
         return current, table.manifest(version).get("message", "")
     changes = changes.persist()
+    summary: dict = {}
     try:
         consumed = changes.count()
         if consumed == 0:
             return table.read(), NO_CHANGES
-        outcome = merge_entity(entity, table.read(), changes, persist_winners=True)
+        if table.latest_version() is None:
+            touched = list(range(table.buckets))
+        else:
+            # At most ``table.buckets`` small integers reach the driver.
+            touched = [r[0] for r in changes.select(table.bucket_of().alias("b")).distinct().collect()]
+        outcome = merge_entity(entity, table.read_buckets(touched), changes, persist_winners=True)
         changes.select("file_name").distinct().write.mode("overwrite").parquet(table.consumed_path(version))
-        summary: dict = {}
 
         def manifest() -> dict:
             counts = outcome.observed_counts()
@@ -75,7 +82,7 @@ def apply_batch(entity: str, table: VersionedTable, changes: DataFrame, version:
             return {"entity": entity, "version": version, "changes_consumed": consumed,
                     "message": summary["message"], **counts, **(extra_manifest or {})}
 
-        table.publish(outcome.merged, version, manifest)
+        table.publish_buckets(outcome.merged, version, touched, manifest)
         outcome.winners.unpersist()
     finally:
         changes.unpersist()
@@ -85,10 +92,17 @@ def apply_batch(entity: str, table: VersionedTable, changes: DataFrame, version:
     return merged, summary.get("message", table.manifest(version).get("message", ""))
 
 
+def entity_table(spark: SparkSession, entity: str, store: str, target: DataFrame,
+                 buckets: int = 64) -> BucketedVersionedTable:
+    """The entity's merge target under ``store``, starting from ``target``."""
+    base = conform(target, RAW_SCHEMAS[ENTITY_TABLES[entity]])
+    return BucketedVersionedTable(spark, store, ENTITY_KEYS[entity], buckets=buckets, base=base)
+
+
 def merge_feed(spark: SparkSession, entity: str, target: DataFrame, feed: DataFrame,
                store: str) -> DataFrame:
     """Merge a whole feed as one batch into ``target``, published under ``store``."""
-    table = VersionedTable(spark, store, base=conform(target, RAW_SCHEMAS[ENTITY_TABLES[entity]]))
+    table = entity_table(spark, entity, store, target)
     merged, _ = apply_batch(entity, table, feed, version=0, view=ENTITY_TABLES[entity])
     return merged
 

@@ -1,9 +1,10 @@
 """Continuous merges: a landing feed consumed as a stream and merged batch by batch.
 
 Each non-empty micro-batch is merged into the latest committed version of the
-target and published as the version numbered by its batch id, with a manifest
-of its merge counts and the list of its source files (which marks them
-consumed). A replayed batch finds its version committed and is skipped, and
+target and published as the version numbered by its batch id: only the hash
+buckets holding the batch's keys are rewritten, and the manifest records the
+merge counts, the bucket layout and, beside it, the batch's source files
+(which marks them consumed). A replayed batch finds its version committed and is skipped, and
 the stream's checkpoint resumes after a stop without losing or re-merging
 changes. A micro-batch holds whole files, since each landing load is its own
 folder of files.
@@ -14,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.versioned import VersionedTable
-from tallyhouse.plans.cdc import apply_batch
+from tallyhouse.operators.versioned import BucketedVersionedTable
+from tallyhouse.plans.cdc import apply_batch, entity_table
 from tallyhouse.sources.schemas import ENTITY_TABLES, RAW_SCHEMAS, landing_schema
 from tallyhouse.sources.tables import conform
 
@@ -23,7 +24,7 @@ FIVE_MINUTES = {"processingTime": "5 minutes"}
 ONCE = {"availableNow": True}
 
 
-def start_continuous_merge(spark: SparkSession, entity: str, landing_dir: str, table: VersionedTable,
+def start_continuous_merge(spark: SparkSession, entity: str, landing_dir: str, table: BucketedVersionedTable,
                            checkpoint: str, trigger: dict | None = None,
                            max_files_per_trigger: int | None = None):
     """Start merging the landing stream into ``table``; every five minutes by default."""
@@ -48,7 +49,7 @@ def start_continuous_merge(spark: SparkSession, entity: str, landing_dir: str, t
 def merge_stream_once(spark: SparkSession, entity: str, landing_dir: str, target: DataFrame, store: str,
                       checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge every landing file not yet merged (trigger once), then return the target's latest version."""
-    table = VersionedTable(spark, store, base=conform(target, RAW_SCHEMAS[ENTITY_TABLES[entity]]))
+    table = entity_table(spark, entity, store, target)
     query = start_continuous_merge(spark, entity, landing_dir, table, checkpoint, trigger=ONCE,
                                    max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
