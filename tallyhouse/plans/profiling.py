@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sketches import heavy_hitters
 from tallyhouse.plans import star
 from tallyhouse.plans.marts import order_values
 from tallyhouse.sources.tables import Sources
@@ -303,4 +304,5 @@ def order_value_quantiles_monthly_job(spark: SparkSession, root: str) -> DataFra
 
 
 def frequent_products_approx_job(spark: SparkSession, root: str) -> DataFrame:
-    return frequent_products(Sources(spark, root)["raw_lineitem"])
+    """Products on at least 1% of all lines, from one pass of per-partition frequency summaries."""
+    return heavy_hitters(Sources(spark, root)["raw_lineitem"], "l_partkey", 0.01)

@@ -38,17 +38,27 @@ def ensure_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
 
 
+def table_location(spark: SparkSession, name: str, namespace: str = ANALYTICS) -> str:
+    """The folder holding a stored table: ``<warehouse>/<namespace>.db/<name>``."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{namespace}.db/{name}"
+
+
 def save_table(df: DataFrame, name: str, namespace: str = ANALYTICS) -> DataFrame:
     """Create or replace a catalog table from ``df`` and return a reader of the stored rows.
 
-    The returned DataFrame reads the written table, so later steps reuse the
+    The rows overwrite the table's folder and the catalog entry is registered
+    afresh over it (dropping an entry over a folder removes no files), so the
+    table is replaced whether or not this session's catalog knew it. The
+    returned DataFrame reads the written table, so later steps reuse the
     stored rows instead of recomputing the plan.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     full = f"{namespace}.{name}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
-    spark.catalog.refreshTable(full)
+    location = table_location(spark, name, namespace)
+    df.write.mode("overwrite").parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.catalog.createTable(full, path=location, source="parquet")
     return spark.table(full)
 
 

@@ -79,3 +79,27 @@ def test_large_days_use_the_sketch_within_bound(spark):
     lines, approx = got["2020-01-01"]
     assert lines == 60000 and abs(approx - 50000) <= 0.05 * 50000
     assert got["2020-01-02"] == (3, 1)
+
+
+def test_heavy_hitter_sketch_bounds(spark):
+    from pyspark.sql import functions as F
+
+    from tallyhouse.operators.sketches import heavy_hitters
+
+    li = Sources(spark, os.path.join(data_root(), "sf0.01"))["raw_lineitem"]
+    for df in (li, li.repartition(16)):
+        counts = Counter(r[0] for r in df.select("l_partkey").collect() if r[0] is not None)
+        n = sum(counts.values())
+        got = {r["l_partkey"]: r["approx_lines"] for r in heavy_hitters(df, "l_partkey", 0.01).collect()}
+        assert {k for k, c in counts.items() if c >= 0.01 * n} <= set(got)
+        assert all(counts[k] >= 0.005 * n for k in got)
+        assert all(0 <= counts[k] - v <= 0.001 * n for k, v in got.items())
+    # Made-up skewed keys: one key on a third of the rows, a few mid-size keys, a long tail.
+    skewed = spark.range(0, 90000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(-1)).when(F.col("id") % 50 == 1, F.col("id") % 7)
+        .otherwise(F.col("id")).alias("k")).repartition(7)
+    counts = Counter(r[0] for r in skewed.collect())
+    n = sum(counts.values())
+    got = {r["k"]: r["approx_lines"] for r in heavy_hitters(skewed, "k", 0.01, k=50).collect()}
+    assert {k for k, c in counts.items() if c >= 0.01 * n} <= set(got)
+    assert all(0 <= counts[k] - v <= n / 51 for k, v in got.items())
