@@ -187,6 +187,55 @@ def customer_churn_flags(rfm: DataFrame, churn_days: int = CHURN_DAYS) -> DataFr
     )
 
 
+QUINTILES = [0.2, 0.4, 0.6, 0.8]
+
+
+def _score(value: Column, cuts: Column, higher_is_better: bool = True) -> Column:
+    """1 to 5: one more than the number of cut points below ``value`` (reversed for recency)."""
+    above = sum((F.when(value > cuts[i], 1).otherwise(0) for i in range(len(QUINTILES))), F.lit(0))
+    score = F.lit(1) + above
+    return (score if higher_is_better else F.lit(6) - score).cast("int")
+
+
+def rfm_segments(rfm: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """RFM scores 1-5 and a segment for every customer who ordered.
+
+    Cut points are approximate quintiles over the customers who ordered,
+    computed once as scalar subqueries, so scoring is a plain projection with
+    no global sort or window. Recent, frequent and high-spending customers
+    score 5. Segments: ``champions`` (R, F and M at least 4), ``loyal`` (R and F
+    at least 3), ``new_or_promising`` (R at least 4, F at most 2), ``at_risk``
+    (R at most 2, F at least 3), ``hibernating`` (R and F at most 2), else
+    ``needs_attention``.
+    """
+    ordered = rfm.filter(F.col("frequency") > 0)
+    cuts = ordered.agg(
+        F.percentile_approx("recency_days", QUINTILES, accuracy).alias("r"),
+        F.percentile_approx("frequency", QUINTILES, accuracy).alias("f"),
+        F.percentile_approx("monetary", QUINTILES, accuracy).alias("m"),
+    )
+    r = _score(F.col("recency_days"), cuts.select("r").scalar(), higher_is_better=False)
+    f = _score(F.col("frequency"), cuts.select("f").scalar())
+    m = _score(F.col("monetary"), cuts.select("m").scalar())
+    scored = ordered.select(
+        "c_custkey", "c_name", "recency_days", "frequency", "monetary",
+        r.alias("r_score"), f.alias("f_score"), m.alias("m_score"),
+    )
+    rs, fs, ms = F.col("r_score"), F.col("f_score"), F.col("m_score")
+    segment = (
+        F.when((rs >= 4) & (fs >= 4) & (ms >= 4), F.lit("champions"))
+        .when((rs >= 3) & (fs >= 3), F.lit("loyal"))
+        .when((rs >= 4) & (fs <= 2), F.lit("new_or_promising"))
+        .when((rs <= 2) & (fs >= 3), F.lit("at_risk"))
+        .when((rs <= 2) & (fs <= 2), F.lit("hibernating"))
+        .otherwise(F.lit("needs_attention"))
+    )
+    return scored.withColumns({
+        "rfm_score": F.concat(rs.cast("string"), fs.cast("string"), ms.cast("string")),
+        "segment": segment,
+    })
+
+
 FORECAST_HORIZON = 12
 MIN_MONTH_SHARE = 0.1
 
@@ -312,6 +361,11 @@ def top_customers_by_spend_job(spark: SparkSession, root: str) -> DataFrame:
     return top_customers_by_spend(ltv_frame(Sources(spark, root)))
 
 
+def rfm_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    """RFM scores and segments of the customers who ordered (as of the data set's last order date)."""
+    return rfm_segments(_rfm(Sources(spark, root)))
+
+
 def customer_churn_flags_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_churn_flags(_rfm(Sources(spark, root)))
 

@@ -8,13 +8,15 @@ computed once per build.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import marts, quality, staging, star
 from tallyhouse.plans.profiling import table_row_counts
 from tallyhouse.sources.tables import Sources
-from tallyhouse.workspace import save_table
+from tallyhouse.workspace import ANALYTICS, ensure_namespace, save_table
 
 STAR_TABLES = [
     "dim_customer", "dim_supplier", "dim_product", "dim_date", "dim_order_attribute",
@@ -23,22 +25,31 @@ STAR_TABLES = [
 MART_TABLES = ["mart_customer_ltv", "mart_daily_sales_summary"]
 
 
+PARALLEL_WRITES = 4
+
+
+def save_tables(frames: dict[str, DataFrame], parallel: int = PARALLEL_WRITES) -> dict[str, DataFrame]:
+    """Replace independent tables concurrently; Spark runs jobs from several threads side by side."""
+    if not frames:
+        return {}
+    ensure_namespace(next(iter(frames.values())).sparkSession, ANALYTICS)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(save_table, df, name) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_star(src: Sources) -> dict[str, DataFrame]:
     """Replace the six dimensions and the fact; return readers of the stored tables."""
     frames = star.star_frames(src)
-    return {name: save_table(frames[name], name) for name in STAR_TABLES}
+    return save_tables({name: frames[name] for name in STAR_TABLES})
 
 
 def build_marts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     fact = tables["fact_order_line_item"]
-    return {
-        "mart_customer_ltv": save_table(
-            marts.mart_customer_ltv(fact, tables["dim_customer"]), "mart_customer_ltv"
-        ),
-        "mart_daily_sales_summary": save_table(
-            marts.mart_daily_sales_summary(fact), "mart_daily_sales_summary"
-        ),
-    }
+    return save_tables({
+        "mart_customer_ltv": marts.mart_customer_ltv(fact, tables["dim_customer"]),
+        "mart_daily_sales_summary": marts.mart_daily_sales_summary(fact),
+    })
 
 
 def build_warehouse(src: Sources, run_tests: bool = True) -> DataFrame:
