@@ -31,6 +31,9 @@ def junk_dimension(df: DataFrame, columns: list[str]) -> DataFrame:
     combos = df.select(*columns).distinct()
     sets = combos.agg(*[F.collect_set(F.struct(F.col(c).alias("v"))).alias(c) for c in columns])
     out = sets
-    for c in columns:
+    for i, c in enumerate(columns):
         out = out.withColumn(c, F.explode(F.col(c)))
+        if i == 0 and len(columns) > 1:
+            # Spread the product over tasks: each first-column value expands on its own.
+            out = out.repartition(F.col(c))
     return out.select(*[F.col(c).getField("v").alias(c) for c in columns])
