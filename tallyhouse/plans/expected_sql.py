@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one statement per query, over the tables registered as views.
+"""Expected results as SQL for DuckDB, one statement per query, over the tables registered as views.
 
 Each constant states in plain SQL what the job of the same name returns, and
 the tests compare the two. Decimal averages are computed with integer
@@ -718,7 +718,7 @@ with merged_orders as ({MERGE_ORDERS_CHANGES}),
 {_daily(_order_values(_MERGED_FACT))}
 """
 
-ORACLES = {
+EXPECTED = {
     "stg_region": STG_REGION,
     "stg_nation": STG_NATION,
     "stg_customer": STG_CUSTOMER,

@@ -1,8 +1,8 @@
-"""Staging views: the raw tables renamed and typed, with reference names flattened in.
+"""Staging views: the raw tables renamed and typed, with lookup names flattened in.
 
 Each function renames the raw columns to warehouse names and casts them to the
 warehouse types. None filters or deduplicates; unmatched lookups keep the row.
-Nation and region are fixed-size reference tables, so their joins broadcast.
+Nation and region are fixed-size lookup tables, so their joins broadcast.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same bag of rows as the SQL, at sf0.01 and on odd data."""
+"""Every job with expected-result SQL returns the same bag of rows as the SQL, at sf0.01 and on odd data."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tallyhouse.plans import cdc, governance, marts, oracle_sql, profiling, quality, refresh, staging, star, warehouse
+from tallyhouse.plans import cdc, governance, marts, expected_sql, profiling, quality, refresh, staging, star, warehouse
 
 from compare import assert_same_bag, rows_of_duckdb, rows_of_spark
 from conftest import data_root, duckdb_with_tables
@@ -73,17 +73,17 @@ JOBS = {
 }
 
 
-def test_every_reference_statement_has_a_job():
-    missing = set(oracle_sql.ORACLES) - set(JOBS)
+def test_every_expected_statement_has_a_job():
+    missing = set(expected_sql.EXPECTED) - set(JOBS)
     assert not missing
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_expected_sql(spark, folder, name):
     root = os.path.join(data_root(), folder)
     con = duckdb_with_tables(root)
     df = JOBS[name](spark, root)
-    expected = rows_of_duckdb(con, oracle_sql.ORACLES[name])
-    assert [f.name for f in df.schema.fields] == [d[0] for d in con.sql(oracle_sql.ORACLES[name]).description]
+    expected = rows_of_duckdb(con, expected_sql.EXPECTED[name])
+    assert [f.name for f in df.schema.fields] == [d[0] for d in con.sql(expected_sql.EXPECTED[name]).description]
     assert_same_bag(rows_of_spark(df), expected)
