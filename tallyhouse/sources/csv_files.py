@@ -1,7 +1,8 @@
 """Bulk loading of CSV files into typed raw tables.
 
 Files have one header line, comma delimiters, optional ``"`` quoting with
-doubled quotes inside, and optional gzip compression detected from the file
+doubled quotes inside (a bare empty field is NULL, ``""`` the empty string),
+and optional gzip compression detected from the file
 extension (gzip files do not split, so the rows are repartitioned after
 reading). Fields bind to the declared schema by position.
 
@@ -33,6 +34,8 @@ def csv_reader(spark: SparkSession, schema: T.StructType, mode: str = "PERMISSIV
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")
+        # A bare empty field is NULL, a quoted empty one the empty string.
+        .option("nullValue", "\\N")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", mode)
@@ -102,6 +105,22 @@ def load_csv_lenient(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def with_ingest_metadata(df: DataFrame, stage_uri: str, at=None) -> DataFrame:
+    """Add ``file_name`` (the source file below ``stage_uri``) and ``ingestion_time`` (default: now).
+
+    ``df`` must come straight from a file read, whose rows carry file metadata.
+    ``current_timestamp`` is one value per query, so rows of one load tie.
+    """
+    from tallyhouse.sources.stage import relative_name
+
+    loaded = F.current_timestamp() if at is None else F.lit(at)
+    return df.select(
+        "*",
+        relative_name(F.col("_metadata.file_path"), stage_uri.rstrip("/")).alias("file_name"),
+        loaded.cast("timestamp_ntz").alias("ingestion_time"),
+    )
+
+
 def append_table(df: DataFrame, path: str) -> DataFrame:
     """Append rows to the Parquet table at ``path`` and return a reader of the whole table."""
     df.write.mode("append").parquet(path)

@@ -22,14 +22,24 @@ FIVE_MINUTES = {"processingTime": "5 minutes"}
 ONCE = {"availableNow": True}
 
 
+def change_stream(spark: SparkSession, entity: str, landing_dir: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The entity's landing feed as a stream of change rows, oldest files first.
+
+    Each load folder's files arrive whole; the consuming query's checkpoint
+    records how far the stream has been read.
+    """
+    reader = spark.readStream.schema(landing_schema(entity))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(landing_dir).select(*landing_schema(entity).fieldNames())
+
+
 def start_continuous_merge(spark: SparkSession, entity: str, landing_dir: str, table: BucketedVersionedTable,
                            checkpoint: str, trigger: dict | None = None,
                            max_files_per_trigger: int | None = None):
     """Start merging the landing stream into ``table``; every five minutes by default."""
-    reader = spark.readStream.schema(landing_schema(entity))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landing_dir).select(*landing_schema(entity).fieldNames())
+    stream = change_stream(spark, entity, landing_dir, max_files_per_trigger)
     view = ENTITY_TABLES[entity]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
