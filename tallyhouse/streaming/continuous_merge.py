@@ -12,7 +12,10 @@ folder of files.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.versioned import BucketedVersionedTable
 from tallyhouse.plans.cdc import apply_batch, entity_table
@@ -23,16 +26,22 @@ ONCE = {"availableNow": True}
 
 
 def change_stream(spark: SparkSession, entity: str, landing_dir: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, initial_rows: bool = True) -> DataFrame:
     """The entity's landing feed as a stream of change rows, oldest files first.
 
     Each load folder's files arrive whole; the consuming query's checkpoint
-    records how far the stream has been read.
+    records how far the stream has been read. With ``initial_rows=False``
+    the rows of files already present when the stream is created are hidden,
+    by their files' modification time.
     """
     reader = spark.readStream.schema(landing_schema(entity))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir).select(*landing_schema(entity).fieldNames())
+    stream = reader.parquet(landing_dir)
+    if not initial_rows:
+        created = _dt.datetime.now(_dt.timezone.utc)
+        stream = stream.filter(F.col("_metadata.file_modification_time") > F.lit(created))
+    return stream.select(*landing_schema(entity).fieldNames())
 
 
 def start_continuous_merge(spark: SparkSession, entity: str, landing_dir: str, table: BucketedVersionedTable,

@@ -59,3 +59,18 @@ def test_plain_versions_publish_once(spark):
     assert table.publish(df, 0, {"n": 5})
     assert not table.publish(spark.range(1), 0)
     assert table.read().count() == 5 and table.manifest(0) == {"n": 5}
+
+
+def test_consumed_files_clear_pending_changes(spark):
+    from tallyhouse.plans.cdc import pending_changes
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    target = spark.createDataFrame([(1, "a", "a", 1, "p", None, "s", "c")], SCHEMA)
+    table = BucketedVersionedTable(spark, os.path.join(root, "t"), ["c_custkey"], buckets=4, base=target)
+    batch = spark.createDataFrame([_change(1, "x", T1, "f1", "INSERT"), _change(2, "y", T1, "f1", "INSERT")], CHANGES)
+    later = spark.createDataFrame([_change(3, "z", T2, "f2", "INSERT")], CHANGES)
+    apply_batch("customer", table, batch, version=0)
+    feed = batch.unionByName(later)
+    consumed = spark.read.parquet(table.consumed_path(0))
+    row = pending_changes({"customer": feed}, consumed_files=consumed).first()
+    assert (row["pending_rows"], row["pending_files"], row["oldest_pending"]) == (1, 1, T2)
