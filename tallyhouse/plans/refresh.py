@@ -57,7 +57,7 @@ def incremental_daily_sales_refresh(spark: SparkSession, root: str, run_dir: str
     }
     refreshed = src.with_tables(**merged)
     stg = staging.stg_order_line_item(refreshed["raw_lineitem"], refreshed["raw_orders"], refreshed["raw_partsupp"])
-    fact = save_table(star.fact_order_line_item(stg), "fact_order_line_item")
+    fact = save_table(star.fact_for_storage(star.fact_order_line_item(stg)), "fact_order_line_item")
     return save_table(marts.mart_daily_sales_summary(fact), "mart_daily_sales_summary")
 
 

@@ -154,6 +154,16 @@ def fact_order_line_item(stg_order_line_item: DataFrame) -> DataFrame:
     return fact_columns(stg_order_line_item).select(*FACT_COLUMNS)
 
 
+def fact_for_storage(fact: DataFrame) -> DataFrame:
+    """The fact ordered by order date inside each task before it is written.
+
+    Parquet keeps min/max statistics per row group, so date filters on the
+    stored fact skip row groups outside their range. The sort is per task;
+    nothing is shuffled.
+    """
+    return fact.sortWithinPartitions("order_date")
+
+
 def star_frames(src: Sources) -> dict[str, DataFrame]:
     """The six dimensions and the fact, unsaved, from one set of sources."""
     stg = staging.staging_views(src)
@@ -175,7 +185,10 @@ def star_frames(src: Sources) -> dict[str, DataFrame]:
 
 def _table_job(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return save_table(star_frames(Sources(spark, root))[name], name)
+        frame = star_frames(Sources(spark, root))[name]
+        if name == "fact_order_line_item":
+            frame = fact_for_storage(frame)
+        return save_table(frame, name)
 
     job.__name__ = name
     job.__doc__ = f"Build ``{name}`` from the raw tables in ``root`` and replace its table."

@@ -41,6 +41,7 @@ def save_tables(frames: dict[str, DataFrame], parallel: int = PARALLEL_WRITES) -
 def build_star(src: Sources) -> dict[str, DataFrame]:
     """Replace the six dimensions and the fact; return readers of the stored tables."""
     frames = star.star_frames(src)
+    frames["fact_order_line_item"] = star.fact_for_storage(frames["fact_order_line_item"])
     return save_tables({name: frames[name] for name in STAR_TABLES})
 
 
