@@ -1,10 +1,15 @@
 """Tables published as numbered versions in a folder, for merges on plain Parquet.
 
-Each version is a complete copy of the table in ``<root>/v=<n>``, with a
-small JSON manifest and a commit marker written last. Readers take the highest
-committed version, so a half-written version is never read, and a replayed
-batch whose version is already committed is skipped. This rewrites the table
-on every publish; it is a sink for Parquet, not a storage engine.
+Version ``n`` lives in ``<root>/v=<n>`` with a small JSON manifest. A version
+is written whole into a hidden staging folder and then renamed into place, so
+a version folder that exists is complete, a replayed batch whose version
+exists is skipped, and nothing is ever overwritten or deleted. Readers take
+the highest version.
+
+``VersionedTable`` keeps a full copy per version (for small tables);
+``BucketedVersionedTable`` lays the table out in hash buckets of its key and
+writes only the buckets a batch touched. Neither is a storage engine: both
+are folders of Parquet files that any reader can open through the manifest.
 """
 
 from __future__ import annotations
@@ -13,10 +18,10 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.workspace import list_dirs, path_exists, read_text, write_text
+from tallyhouse.workspace import commit_folder, list_dirs, path_exists, read_text, write_text
 
-COMMIT_MARKER = "_COMMITTED"
 MANIFEST = "_manifest.json"
+BUCKET = "_bucket"
 
 
 class VersionedTable:
@@ -30,24 +35,22 @@ class VersionedTable:
 
     def consumed_path(self, version: int) -> str:
         """Where the source files of the batch that made ``version`` are listed."""
-        return f"{self.root}/_consumed/v={version}"
+        return f"{self.path(version)}/_consumed_files"
 
     def is_committed(self, version: int) -> bool:
-        return path_exists(self.spark, f"{self.path(version)}/{COMMIT_MARKER}")
+        return path_exists(self.spark, self.path(version))
 
     def versions(self) -> list[int]:
-        found = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith("v=") and name[2:].lstrip("-").isdigit():
-                v = int(name[2:])
-                if self.is_committed(v):
-                    found.append(v)
-        return sorted(found)
+        names = list_dirs(self.spark, self.root)
+        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
 
     def latest_version(self) -> int | None:
         vs = self.versions()
         return vs[-1] if vs else None
 
+    def manifest(self, version: int) -> dict:
+        return json.loads(read_text(self.spark, f"{self.path(version)}/{MANIFEST}"))
+
     def read(self, version: int | None = None) -> DataFrame:
         """A committed version (default: the latest), else the base table."""
         v = self.latest_version() if version is None else version
@@ -57,23 +60,25 @@ class VersionedTable:
             return self.base
         return self.spark.read.parquet(self.path(v))
 
-    def manifest(self, version: int) -> dict:
-        return json.loads(read_text(self.spark, f"{self.path(version)}/{MANIFEST}"))
+    def _write_extras(self, staging: str, extras: dict[str, DataFrame] | None) -> None:
+        for name, frame in (extras or {}).items():
+            frame.write.parquet(f"{staging}/_{name}")
 
-    def publish(self, df: DataFrame, version: int, manifest=None) -> bool:
-        """Write ``df`` as ``version`` unless it is already committed; True if written.
+    def publish(self, df: DataFrame, version: int, manifest=None,
+                extras: dict[str, DataFrame] | None = None) -> bool:
+        """Write ``df`` as ``version`` unless it exists; True if this call published it.
 
         ``manifest`` is a dict, or a function returning one that is called
         after the rows are written (for counts gathered during the write).
+        ``extras`` are written beside the rows as hidden ``_<name>`` folders.
         """
-        if self.is_committed(version):
-            return False
-        target = self.path(version)
-        df.write.mode("overwrite").parquet(target)
-        content = manifest() if callable(manifest) else (manifest or {})
-        write_text(self.spark, f"{target}/{MANIFEST}", json.dumps(content, default=str))
-        write_text(self.spark, f"{target}/{COMMIT_MARKER}", "")
-        return True
+        def write(staging: str) -> None:
+            df.write.parquet(staging)
+            self._write_extras(staging, extras)
+            content = manifest() if callable(manifest) else (manifest or {})
+            write_text(self.spark, f"{staging}/{MANIFEST}", json.dumps(content, default=str))
+
+        return commit_folder(self.spark, self.path(version), write)
 
     def repoint(self, view: str) -> DataFrame:
         """Point the session view ``view`` at the latest version."""
@@ -82,9 +87,6 @@ class VersionedTable:
         return df
 
 
-BUCKET = "_bucket"
-
-
 class BucketedVersionedTable(VersionedTable):
     """A versioned table laid out in hash buckets of its key, rewritten bucket by bucket.
 
@@ -140,37 +142,30 @@ class BucketedVersionedTable(VersionedTable):
     def read(self, version: int | None = None) -> DataFrame:
         return self.read_buckets(None, version)
 
-    def publish_buckets(self, df: DataFrame, version: int, touched: list[int], manifest=None) -> bool:
-        """Write ``df`` (rows of the touched buckets only) as ``version``; True if written.
+    def publish_buckets(self, df: DataFrame, version: int, touched: list[int], manifest=None,
+                        extras: dict[str, DataFrame] | None = None) -> bool:
+        """Write ``df`` (rows of the touched buckets only) as ``version``; True if this call published it.
 
         Buckets left empty by the batch drop out of the layout.
         """
-        if self.is_committed(version):
-            return False
         previous = self.layout()
         schema = df.schema
-        target = self.path(version)
-        (df.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(target))
-        present = {int(name.split("=", 1)[1]) for name in list_dirs(self.spark, target)
-                   if name.startswith(f"{BUCKET}=")}
-        layout = dict(previous)
-        for b in touched:
-            if b in present:
-                layout[b] = version
-            else:
-                layout.pop(b, None)
-        content = manifest() if callable(manifest) else dict(manifest or {})
-        content["buckets"] = {str(b): v for b, v in sorted(layout.items())}
-        content["schema"] = schema.json()
-        write_text(self.spark, f"{target}/{MANIFEST}", json.dumps(content, default=str))
-        write_text(self.spark, f"{target}/{COMMIT_MARKER}", "")
-        return True
 
-    def latest_version(self) -> int | None:
-        """The highest committed version, checking from the newest folder down."""
-        names = [n for n in list_dirs(self.spark, self.root) if n.startswith("v=") and n[2:].isdigit()]
-        for v in sorted((int(n[2:]) for n in names), reverse=True):
-            if self.is_committed(v):
-                return v
-        return None
+        def write(staging: str) -> None:
+            (df.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
+             .write.partitionBy(BUCKET).parquet(staging))
+            present = {int(name.split("=", 1)[1]) for name in list_dirs(self.spark, staging)
+                       if name.startswith(f"{BUCKET}=")}
+            layout = dict(previous)
+            for b in touched:
+                if b in present:
+                    layout[b] = version
+                else:
+                    layout.pop(b, None)
+            self._write_extras(staging, extras)
+            content = manifest() if callable(manifest) else dict(manifest or {})
+            content["buckets"] = {str(b): v for b, v in sorted(layout.items())}
+            content["schema"] = schema.json()
+            write_text(self.spark, f"{staging}/{MANIFEST}", json.dumps(content, default=str))
+
+        return commit_folder(self.spark, self.path(version), write)

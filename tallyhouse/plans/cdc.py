@@ -24,7 +24,7 @@ from tallyhouse.operators.changes import (
 from tallyhouse.operators.versioned import BucketedVersionedTable
 from tallyhouse.sources.schemas import ENTITY_KEYS, ENTITY_TABLES, RAW_SCHEMAS
 from tallyhouse.sources.tables import Sources, conform
-from tallyhouse.workspace import new_run_dir, path_exists
+from tallyhouse.workspace import commit_folder, new_run_dir
 
 ENTITIES = ["orders", "customer", "lineitem"]
 DELETES = {"orders": False, "customer": True, "lineitem": True}
@@ -56,8 +56,8 @@ def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame,
     of them for the first version, built from the base table). Skips the run
     when the batch is empty or ``version`` is already committed (a replay).
     The manifest records the merge counts, gathered while the rows are
-    written; the batch's source files are listed beside the versions, marking
-    those changes consumed. Returns the current table and the merge message.
+    written; the batch's source files are listed inside the version, marking
+    those changes consumed in the same commit. Returns the current table and the merge message.
     """
     if table.is_committed(version):
         current = table.read(version)
@@ -74,7 +74,6 @@ def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame,
             # At most ``table.buckets`` small integers reach the driver.
             touched = [r[0] for r in changes.select(table.bucket_of().alias("b")).distinct().collect()]
         outcome = merge_entity(entity, table.read_buckets(touched), changes, persist_winners=True)
-        changes.select("file_name").distinct().write.mode("overwrite").parquet(table.consumed_path(version))
 
         def manifest() -> dict:
             counts = outcome.observed_counts()
@@ -82,7 +81,8 @@ def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame,
             return {"entity": entity, "version": version, "changes_consumed": consumed,
                     "message": summary["message"], **counts, **(extra_manifest or {})}
 
-        table.publish_buckets(outcome.merged, version, touched, manifest)
+        table.publish_buckets(outcome.merged, version, touched, manifest,
+                              extras={"consumed_files": changes.select("file_name").distinct()})
         outcome.winners.unpersist()
     finally:
         changes.unpersist()
@@ -255,8 +255,7 @@ def append_batch(df: DataFrame, landing_root: str, label: str = LABEL, at: str =
         F.lit(label + stamp).alias("file_name"),
         F.lit("INSERT").alias("action"),
     )
-    if not path_exists(spark, f"{folder}/_SUCCESS"):
-        batch.write.mode("overwrite").parquet(folder)
+    commit_folder(spark, folder, lambda staging: batch.write.parquet(staging))
     return spark.read.parquet(folder)
 
 

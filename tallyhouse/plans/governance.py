@@ -17,7 +17,7 @@ from tallyhouse.functions.sql import (
 from tallyhouse.functions.validators import validate_phone
 from tallyhouse.plans import staging, star
 from tallyhouse.sources.tables import Sources
-from tallyhouse.workspace import save_table, shared_root
+from tallyhouse.workspace import run_id, save_table, shared_root, write_text
 
 # Roles for which role-dependent views are shown side by side.
 SHOWN_ROLES = ["TPCH_ADMIN", "TPCH_ANALYST", "TPCH_VIEWER"]
@@ -120,20 +120,25 @@ def customer_summary_by_role(sensitive: DataFrame, roles: list[str] = SHOWN_ROLE
 
 
 def export_share(views: dict[str, DataFrame], path: str) -> DataFrame:
-    """Write each curated view to ``path/<name>`` (replacing earlier exports) and list them.
+    """Write each curated view as a new export under ``path`` and list what was exported.
 
+    Each export run writes ``path/<run>/<name>`` and then the marker
+    ``path/_latest/<run>``; the newest marker names the current export, which
+    replaces earlier ones for readers while leaving their files in place.
     Only the views passed in are written; the base table is never exported.
     """
     spark = next(iter(views.values())).sparkSession
+    run = run_id()
     rows = []
     for name, df in views.items():
-        target = f"{path.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(target)
+        target = f"{path.rstrip('/')}/{run}/{name}"
+        df.write.parquet(target)
         written = spark.read.parquet(target)
         rows.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("dataset_name"), "row_count",
             F.lit(",".join(written.columns)).alias("column_list"),
         ))
+    write_text(spark, f"{path.rstrip('/')}/_latest/{run}", ",".join(views))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.sources.schemas import TEXT_LENGTHS
+from tallyhouse.workspace import run_id
 
 CORRUPT = "_corrupt_record"
 
@@ -43,9 +44,9 @@ def csv_reader(spark: SparkSession, schema: T.StructType, mode: str = "PERMISSIV
 
 
 def write_csv(df: DataFrame, path: str, gzip: bool = False) -> None:
-    """Write ``df`` as one CSV file with a header; NULL as an empty field, quotes doubled."""
+    """Write ``df`` as one CSV file with a header into the new folder ``path``; NULL as an empty field."""
     writer = (
-        df.coalesce(1).write.mode("overwrite").option("header", "true").option("quote", '"')
+        df.coalesce(1).write.option("header", "true").option("quote", '"')
         .option("escape", '"').option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     )
@@ -81,8 +82,8 @@ def load_csv(spark: SparkSession, table_name: str, path: str, schema: T.StructTy
     if partitions:
         parsed = parsed.repartition(partitions)
     checked = parsed.withColumn("_rejected", F.col(CORRUPT).isNotNull() | over_long(schema, lengths))
-    validation = f"{work_dir.rstrip('/')}/_validated/{table_name}"
-    checked.select(*[f.name for f in schema.fields], "_rejected").write.mode("overwrite").parquet(validation)
+    validation = f"{work_dir.rstrip('/')}/_validated/{table_name}-{run_id()}"
+    checked.select(*[f.name for f in schema.fields], "_rejected").write.parquet(validation)
     validated = spark.read.parquet(validation)
     report = validated.agg(
         F.count(F.lit(1)).alias("source_rows"), F.count_if(F.col("_rejected")).alias("rejected_rows")

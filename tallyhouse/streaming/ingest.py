@@ -5,8 +5,9 @@ records which files were loaded, so a restart loads no file twice. Each
 micro-batch parses whole files (see ``sources.stage``), stamps the rows with
 their file name and one load time, appends good rows to the landing table as
 a new ``load_id=<batch>`` folder and writes rejected rows, with file name,
-line number and reason, to a quarantine folder. A batch whose folder is
-already committed is skipped, so replays add nothing.
+line number and reason, to a quarantine folder. Each folder is written hidden
+and renamed into place, so a load folder that exists is complete and a
+replayed batch whose folder exists is skipped: replays add nothing.
 """
 
 from __future__ import annotations
@@ -19,9 +20,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.sources.schemas import ENTITY_TABLES, RAW_SCHEMAS, WIDE_MONEY, MONEY
 from tallyhouse.sources.stage import parse_staged, qualified
-from tallyhouse.workspace import path_exists, write_text
-
-COMMIT_MARKER = "_COMMITTED"
+from tallyhouse.workspace import commit_folder, path_exists
 
 
 def staged_schema(entity: str) -> T.StructType:
@@ -44,7 +43,7 @@ def load_batch(files: DataFrame, stage_uri: str, entity: str, landing_dir: str,
     """
     spark = files.sparkSession
     folder = f"{landing_dir.rstrip('/')}/load_id={load_id}"
-    if path_exists(spark, f"{folder}/{COMMIT_MARKER}"):
+    if path_exists(spark, folder):
         return False
     schema = staged_schema(entity)
     parsed = parse_staged(files, stage_uri, schema).persist()
@@ -64,9 +63,9 @@ def load_batch(files: DataFrame, stage_uri: str, entity: str, landing_dir: str,
         bad = parsed.filter(F.col("reject_reason").isNotNull()).select(
             "file_name", "line_no", "reject_reason", at.alias("ingestion_time")
         )
-        bad.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/load_id={load_id}")
-        good.write.mode("overwrite").parquet(folder)
-        write_text(spark, f"{folder}/{COMMIT_MARKER}", "")
+        commit_folder(spark, f"{quarantine_dir.rstrip('/')}/load_id={load_id}",
+                      lambda staging: bad.write.parquet(staging))
+        commit_folder(spark, folder, lambda staging: good.write.parquet(staging))
     finally:
         parsed.unpersist()
     return True

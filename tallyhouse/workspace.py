@@ -30,34 +30,43 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root; never reused."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{shared_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{shared_root(spark)}/{job}/{run_id()}"
 
 
 def ensure_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
 
 
+def run_id() -> str:
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def table_location(spark: SparkSession, name: str, namespace: str = ANALYTICS) -> str:
-    """The folder holding a stored table: ``<warehouse>/<namespace>.db/<name>``."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{namespace}.db/{name}"
+    """A fresh folder for one build of a stored table: ``<warehouse>/<namespace>.db/<name>/build-<id>``."""
+    base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{namespace}.db/{name}"
+    return f"{base}/build-{run_id()}"
 
 
 def save_table(df: DataFrame, name: str, namespace: str = ANALYTICS) -> DataFrame:
     """Create or replace a catalog table from ``df`` and return a reader of the stored rows.
 
-    The rows overwrite the table's folder and the catalog entry is registered
-    afresh over it (dropping an entry over a folder removes no files), so the
-    table is replaced whether or not this session's catalog knew it. The
-    returned DataFrame reads the written table, so later steps reuse the
-    stored rows instead of recomputing the plan.
+    Each build writes a new folder and the catalog entry is pointed at it, so
+    the table is replaced whether or not this session's catalog knew it and
+    no earlier build's files are touched. Only tables this function registers
+    (external ones) are replaced. The returned DataFrame reads the written
+    table, so later steps reuse the stored rows instead of recomputing the plan.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     full = f"{namespace}.{name}"
     location = table_location(spark, name, namespace)
-    df.write.mode("overwrite").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    df.write.parquet(location)
+    if spark.catalog.tableExists(full):
+        kind = spark.catalog.getTable(full).tableType
+        if kind not in ("EXTERNAL", "TEMPORARY", "VIEW"):
+            raise ValueError(f"{full} is a {kind.lower()} table; it is not replaced")
+        spark.sql(f"DROP TABLE {full}")
     spark.catalog.createTable(full, path=location, source="parquet")
     return spark.table(full)
 
@@ -88,10 +97,37 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` (atomic on file systems with atomic rename); False if ``dst`` exists."""
+    fs, hsrc = _fs(spark, src)
+    jvm = spark.sparkContext._jvm
+    hdst = jvm.org.apache.hadoop.fs.Path(dst)
+    if fs.exists(hdst):
+        return False
+    fs.mkdirs(hdst.getParent())
+    return bool(fs.rename(hsrc, hdst))
+
+
+def commit_folder(spark: SparkSession, target: str, write) -> bool:
+    """Publish a folder exactly once: ``write(staging)`` fills a fresh hidden folder, then it is renamed.
+
+    The staging folder sits beside ``target`` under ``_staging`` (hidden from
+    readers of the parent folder). Returns False, writing nothing, when
+    ``target`` already exists; a concurrent or replayed writer that loses the
+    rename leaves only its hidden staging folder behind.
+    """
+    if path_exists(spark, target):
+        return False
+    parent, leaf = target.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_staging/{leaf}-{uuid.uuid4().hex[:12]}"
+    write(staging)
+    return rename(spark, staging, target)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker or manifest file, replacing it if present."""
+    """Write a small manifest or marker file; an existing file is never replaced."""
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
