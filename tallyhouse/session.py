@@ -28,13 +28,14 @@ RECOMMENDED: dict[str, str] = {
 }
 
 
-def builder(app_name: str, master: str | None = None, **overrides: str) -> SparkSession.Builder:
-    """A session builder with ``RECOMMENDED`` settings, then ``overrides`` (dots as underscores)."""
+def builder(app_name: str, master: str | None = None,
+            conf: dict[str, str] | None = None) -> SparkSession.Builder:
+    """A session builder with ``RECOMMENDED`` settings, then ``conf`` (keys as Spark spells them)."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
-    conf = dict(RECOMMENDED)
-    conf.update({k.replace("_", "."): v for k, v in overrides.items()})
-    for key, value in conf.items():
+    settings = dict(RECOMMENDED)
+    settings.update(conf or {})
+    for key, value in settings.items():
         b = b.config(key, value)
     return b
