@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import packing
+from tallyhouse.llm import packing, passages
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,3 +21,10 @@ def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.pack(read(spark, root, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def remove_repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 20 words or more that stand earlier; a digest of the words left."""
+    kept = passages.remove_repeated_passages(read(spark, root, "documents"))
+    joined = F.trim(F.regexp_replace("text", "[ \\t\\n\\x0B\\f\\r]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce(joined, F.lit("")), 256).alias("kept_sha256"))
