@@ -139,9 +139,8 @@ def pack(docs: DataFrame, ranks_file: str | None = None, window: int = WINDOW, s
             return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, PIECES, strict=True)], schema=PIECES)
 
         for batch in batches:
-            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for begin, stop in words.chunks(texts):
-                for doc, text in zip(doc_ids[begin:stop], texts[begin:stop], strict=True):
+            for part in words.chunks(batch):
+                for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
                     ids = np.concatenate([encode(text).astype(np.uint32), end]) if text else end
                     total = len(ids)
                     full = total - total % window

@@ -168,10 +168,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [NO_ID if i is None else i for i in batch.column("doc_id").to_pylist()]
-            texts = batch.column("text").to_pylist()
-            for a, b in words.chunks(texts):
-                yield pa.RecordBatch.from_pydict(_index_rows(ids[a:b], texts[a:b], window, phrase, buckets), schema=index)
+            for part in words.chunks(batch):
+                ids = [NO_ID if i is None else i for i in part.column("doc_id").to_pylist()]
+                rows = _index_rows(ids, part.column("text").to_pylist(), window, phrase, buckets)
+                yield pa.RecordBatch.from_pydict(rows, schema=index)
 
     def table(runs: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"doc": runs["doc"], "tag": runs["tag"].astype(np.int32),
@@ -247,10 +247,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, phrase: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found = batch.column("text").to_pylist(), batch.column(spans).to_pylist()
-            for a, b in words.chunks(texts):
-                kept, counts, removed = _cut(texts[a:b], found[a:b], window)
-                columns = [batch.column(i).slice(a, b - a) for i in range(len(arrow) - 2)]
+            for part in words.chunks(batch):
+                kept, counts, removed = _cut(part.column("text").to_pylist(), part.column(spans).to_pylist(), window)
+                columns = part.columns[:len(arrow) - 2]
                 columns[place] = pa.array(kept, pa.string())
                 columns += [pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow, strict=True)], names=arrow.names)

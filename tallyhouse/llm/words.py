@@ -12,9 +12,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes of text handled at a time; a longer single text is handled alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -83,14 +85,12 @@ def split(texts: list[str | None]) -> Words:
     return Words(data, offset, start, end, hashes, np.searchsorted(start, offset))
 
 
-def chunks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Cut a list of texts into ranges of about ``CHUNK_BYTES`` characters, so that memory stays bounded."""
-    begin, size = 0, 0
-    for i, text in enumerate(texts):
-        length = len(text or "") + 1
-        if i > begin and size + length > CHUNK_BYTES:
-            yield begin, i
-            begin, size = i, 0
-        size += length
-    if begin < len(texts):
-        yield begin, len(texts)
+def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of about ``CHUNK_BYTES`` of text, so that memory stays bounded."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64) + 1)
+    begin = 0
+    while begin < len(ends):
+        before = ends[begin - 1] if begin else 0
+        stop = max(begin + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, side="right")))
+        yield batch.slice(begin, stop - begin)
+        begin = stop

@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from tallyhouse.llm import words
 
@@ -42,6 +43,9 @@ def test_windows_match_exactly_when_their_words_do():
 
 
 def test_chunks_cover_all_texts_and_keep_long_ones_alone():
-    texts = ["x" * n for n in (10, words.CHUNK_BYTES * 2, 5, 5)] + [None]
-    assert list(words.chunks(texts)) == [(0, 1), (1, 2), (2, 5)]
-    assert list(words.chunks([])) == []
+    def sizes(texts):
+        batch = pa.record_batch({"text": pa.array(texts, pa.string())})
+        return [len(part) for part in words.chunks(batch)]
+
+    assert sizes(["x" * n for n in (10, words.CHUNK_BYTES * 2, 5, 5)] + [None]) == [1, 1, 3]
+    assert sizes([]) == []
