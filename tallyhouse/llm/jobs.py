@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import packing, passages
+from tallyhouse.llm import near_duplicates, packing, passages
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,3 +28,8 @@ def remove_repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     kept = passages.remove_repeated_passages(read(spark, root, "documents"))
     joined = F.trim(F.regexp_replace("text", "[ \\t\\n\\x0B\\f\\r]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce(joined, F.lit("")), 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its class of near-duplicates, named by the smallest id in it."""
+    return near_duplicates.classes(read(spark, root, "documents"))
