@@ -6,10 +6,10 @@ Each job takes (spark, root) and returns the whole result; the digest columns
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import near_duplicates, packing, passages
+from tallyhouse.llm import near_duplicates, packing, passages, toxicity
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,3 +33,17 @@ def remove_repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its class of near-duplicates, named by the smallest id in it."""
     return near_duplicates.classes(read(spark, root, "documents"))
+
+
+def held_out(column: str = "doc_id") -> Column:
+    """Whether a row belongs to the third of all rows whose labels are kept for measuring."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, by a model that saw no label of the held-out third."""
+    docs = read(spark, root, "documents")
+    model = toxicity.fit(docs, read(spark, root, "labels").filter(~held_out()))
+    scored = toxicity.score(docs.select("doc_id", "text"), model, "score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))

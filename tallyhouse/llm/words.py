@@ -49,6 +49,11 @@ def _prefix(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def is_space(raw: np.ndarray) -> np.ndarray:
+    """Which bytes part words."""
+    return _SPACE[raw]
+
+
 @dataclass
 class Words:
     """The words of several texts: word i covers ``data[start[i]:end[i]]``; text t owns words ``first[t]:first[t + 1]``."""
