@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import near_duplicates, packing, passages, toxicity
+from tallyhouse.llm import near_duplicates, packing, passages, reputation, toxicity
+
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,3 +49,11 @@ def toxicity_scores_job(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.score(docs.select("doc_id", "text"), model, "score")
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def judge_urls_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's url judged by rule or by host; a page's outcome is the label of its id (bad: toxic or of low quality)."""
+    pages = read(spark, root, "pages").select("page_id", "url")
+    labels = read(spark, root, "labels").select(F.col("doc_id").alias("page_id"), F.greatest("toxic", 1 - F.col("quality")).alias("bad"))
+    outcomes = pages.join(labels, "page_id").select(reputation.host_of(F.col("url")).alias("host"), "bad")
+    return reputation.judge(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
