@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import near_duplicates, packing, passages, reputation, toxicity
+from tallyhouse.llm import main_text, near_duplicates, packing, passages, reputation, toxicity
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 
@@ -57,3 +57,9 @@ def judge_urls_job(spark: SparkSession, root: str) -> DataFrame:
     labels = read(spark, root, "labels").select(F.col("doc_id").alias("page_id"), F.greatest("toxic", 1 - F.col("quality")).alias("bad"))
     outcomes = pages.join(labels, "page_id").select(reputation.host_of(F.col("url")).alias("host"), "bad")
     return reputation.judge(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def main_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page, with its number of characters."""
+    pages = read(spark, root, "pages").select("page_id", "url", "html")
+    return main_text.extract(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
