@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import main_text, near_duplicates, packing, passages, reputation, toxicity
+from tallyhouse.llm import main_text, near_duplicates, neighbours, packing, passages, quality_rules, reputation, toxicity
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 
@@ -63,3 +63,15 @@ def main_text_job(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page, with its number of characters."""
     pages = read(spark, root, "pages").select("page_id", "url", "html")
     return main_text.extract(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's repetition counts and whether the quality rules keep it."""
+    judged = quality_rules.apply_rules(read(spark, root, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = read(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
