@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import main_text, near_duplicates, neighbours, packing, passages, quality_rules, reputation, toxicity
+from tallyhouse.llm import main_text, mixing, near_duplicates, neighbours, packing, passages, quality_rules, reputation, toxicity
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 
+# Target share of each language among all tokens.
+DOMAIN_WEIGHTS = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -75,3 +78,10 @@ def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = read(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def language_mixture_job(spark: SparkSession, root: str) -> DataFrame:
+    """How often to take each document so that the languages reach their shares of all tokens."""
+    docs = read(spark, root, "documents")
+    rated = mixing.rates(docs, docs.select("doc_id", F.col("lang").alias("domain")), DOMAIN_WEIGHTS)
+    return rated.select("doc_id", "tokens", "posterior", "rate")

@@ -241,3 +241,9 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE
 
     of_text = texts.join(found, texts["doc_id"] == found["id"], "left").select("digest", F.coalesce("component", "doc_id").alias("class_id"))
     return signed.join(of_text, "digest", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
+def keep_one_per_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` without the rows whose class has a document with a smaller id. Rows that share an id stay or go together."""
+    found = classes(docs, similarity)
+    return docs.join(found.filter("class_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
