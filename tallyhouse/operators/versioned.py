@@ -152,7 +152,8 @@ class BucketedVersionedTable(VersionedTable):
         schema = df.schema
 
         def write(staging: str) -> None:
-            (df.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
+            # Rebalancing keeps a bucket together but lets a large one be written by several tasks.
+            (df.withColumn(BUCKET, self.bucket_of()).hint("rebalance", BUCKET)
              .write.partitionBy(BUCKET).parquet(staging))
             present = {int(name.split("=", 1)[1]) for name in list_dirs(self.spark, staging)
                        if name.startswith(f"{BUCKET}=")}

@@ -24,7 +24,7 @@ from tallyhouse.operators.changes import (
 from tallyhouse.operators.versioned import BucketedVersionedTable
 from tallyhouse.sources.schemas import ENTITY_KEYS, ENTITY_TABLES, RAW_SCHEMAS
 from tallyhouse.sources.tables import Sources, conform
-from tallyhouse.workspace import commit_folder, new_run_dir
+from tallyhouse.workspace import commit_folder, new_run_dir, run_id
 
 ENTITIES = ["orders", "customer", "lineitem"]
 DELETES = {"orders": False, "customer": True, "lineitem": True}
@@ -48,27 +48,40 @@ def merge_lineitem(target: DataFrame, changes: DataFrame) -> MergeOutcome:
     return merge_entity("lineitem", target, changes)
 
 
-def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame, version: int,
-                view: str | None = None, extra_manifest: dict | None = None) -> tuple[DataFrame, str]:
-    """Merge ``changes`` into the table's latest version and publish it as ``version``.
-
-    Only the hash buckets holding the batch's keys are read and rewritten (all
-    of them for the first version, built from the base table). Skips the run
-    when the batch is empty or ``version`` is already committed (a replay).
-    The manifest records the merge counts, gathered while the rows are
-    written; the batch's source files are listed inside the version, marking
-    those changes consumed in the same commit. Returns the current table and the merge message.
+def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame, batch_id: int, source: str = "feed",
+                view: str | None = None) -> tuple[DataFrame, str]:
+    """Merge ``changes`` into the table's latest version and publish the result as the next one.
+
+    A batch is known by its ``source`` and its number there, which rises from
+    batch to batch. One that was merged before (a replay) is skipped; sources
+    number their batches independently, so feeds and restarted streams can
+    merge into one store. Only the hash buckets holding the batch's keys are
+    read and rewritten (all of them for the first version, built from the base
+    table). The manifest records the merge counts, gathered while the rows are
+    written, and the last batch of each source; the batch's files are listed
+    inside the version, marking those changes consumed in the same commit.
+    Returns the current table and the merge message, and points ``view`` at
+    the table. Raises if another merge published the same version meanwhile.
     """
-    if table.is_committed(version):
-        current = table.read(version)
-        return current, table.manifest(version).get("message", "")
+    latest = table.latest_version()
+    done = table.manifest(latest).get("batches", {}) if latest is not None else {}
+
+    def current(message: str) -> tuple[DataFrame, str]:
+        rows = table.read()
+        if view:
+            rows.createOrReplaceTempView(view)
+        return rows, message
+
+    if source in done and done[source][0] >= batch_id:
+        return current(table.manifest(done[source][1]).get("message", ""))
+    version = 0 if latest is None else latest + 1
     changes = changes.persist()
     summary: dict = {}
     try:
         consumed = changes.count()
         if consumed == 0:
-            return table.read(), NO_CHANGES
-        if table.latest_version() is None:
+            return current(NO_CHANGES)
+        if latest is None:
             touched = list(range(table.buckets))
         else:
             # At most ``table.buckets`` small integers reach the driver.
@@ -79,17 +92,16 @@ def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame,
             counts = outcome.observed_counts()
             summary["message"] = f"Merged {counts['rows_merged']} rows."
             return {"entity": entity, "version": version, "changes_consumed": consumed,
-                    "message": summary["message"], **counts, **(extra_manifest or {})}
+                    "message": summary["message"], **counts, "batches": {**done, source: [batch_id, version]}}
 
-        table.publish_buckets(outcome.merged, version, touched, manifest,
-                              extras={"consumed_files": changes.select("file_name").distinct()})
+        published = table.publish_buckets(outcome.merged, version, touched, manifest,
+                                          extras={"consumed_files": changes.select("file_name").distinct()})
         outcome.winners.unpersist()
     finally:
         changes.unpersist()
-    merged = table.read(version)
-    if view:
-        merged.createOrReplaceTempView(view)
-    return merged, summary.get("message", table.manifest(version).get("message", ""))
+    if not published:
+        raise RuntimeError(f"another merge published version {version} of {table.root}; merge this batch again")
+    return current(summary["message"])
 
 
 def entity_table(spark: SparkSession, entity: str, store: str, target: DataFrame,
@@ -101,9 +113,9 @@ def entity_table(spark: SparkSession, entity: str, store: str, target: DataFrame
 
 def merge_feed(spark: SparkSession, entity: str, target: DataFrame, feed: DataFrame,
                store: str) -> DataFrame:
-    """Merge a whole feed as one batch into ``target``, published under ``store``."""
+    """Merge a whole feed as one new batch into what ``store`` holds, at first ``target``."""
     table = entity_table(spark, entity, store, target)
-    merged, _ = apply_batch(entity, table, feed, version=0, view=ENTITY_TABLES[entity])
+    merged, _ = apply_batch(entity, table, feed, batch_id=0, source=run_id(), view=ENTITY_TABLES[entity])
     return merged
 
 

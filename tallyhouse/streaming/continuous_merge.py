@@ -1,10 +1,10 @@
 """Continuous merges: a landing feed consumed as a stream and merged batch by batch.
 
 Each non-empty micro-batch is merged into the latest committed version of the
-target and published as the version numbered by its batch id: only the hash
+target and published as the next version: only the hash
 buckets holding the batch's keys are rewritten, and the manifest records the
 merge counts, the bucket layout and, beside it, the batch's source files
-(which marks them consumed). A replayed batch finds its version committed and is skipped, and
+(which marks them consumed). A replayed batch is known by its stream and number and is skipped, and
 the stream's checkpoint resumes after a stop without losing or re-merging
 changes. A micro-batch holds whole files, since each landing load is its own
 folder of files.
@@ -13,6 +13,7 @@ folder of files.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.versioned import BucketedVersionedTable
 from tallyhouse.plans.cdc import apply_batch, entity_table
 from tallyhouse.sources.schemas import ENTITY_TABLES, landing_schema
+from tallyhouse.workspace import read_text
 
 FIVE_MINUTES = {"processingTime": "5 minutes"}
 ONCE = {"availableNow": True}
@@ -52,8 +54,9 @@ def start_continuous_merge(spark: SparkSession, entity: str, landing_dir: str, t
     view = ENTITY_TABLES[entity]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(entity, table, batch, version=batch_id, view=view,
-                    extra_manifest={"batch_id": batch_id})
+        # A new checkpoint numbers its batches from 0 again, under an id of its own.
+        stream_id = json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
+        apply_batch(entity, table, batch, batch_id, source=stream_id, view=view)
 
     return (
         stream.writeStream.foreachBatch(each_batch)
