@@ -95,7 +95,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, block: int
                 .filter(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False))).dropDuplicates())
 
     def dealt(df: DataFrame, blocks: int) -> DataFrame:
-        return df.withColumn("part", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)))
+        return df.withColumn("part", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int"))
 
     vectors, queries = usable(vectors), usable(queries)
     index_blocks, query_blocks = (max(1, -(-df.count() // block)) for df in (vectors, queries))
