@@ -165,10 +165,13 @@ def prints_seen(idf: np.ndarray, prints: np.ndarray) -> np.ndarray:
 def similar(pairs: DataFrame, idf: np.ndarray, similarity: float = SIMILARITY, size: int = SHINGLE) -> DataFrame:
     """Of ``pairs`` (a, b, text_a, text_b) those whose weighted Jaccard similarity is at least ``similarity``."""
     def profiles(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
-        owner, prints, often = shingles(texts, size)
-        weights = weight(often, idf, prints).astype(np.float64)
-        ends = np.searchsorted(owner, np.arange(len(texts) + 1))
-        return [(prints[i:j], weights[i:j]) for i, j in zip(ends[:-1], ends[1:], strict=True)]
+        found = []
+        for piece in words.chunks(pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})):
+            owner, prints, often = shingles(piece.column("text").to_pylist(), size)
+            weights = weight(often, idf, prints).astype(np.float64)
+            ends = np.searchsorted(owner, np.arange(len(piece) + 1))
+            found += [(prints[i:j], weights[i:j]) for i, j in zip(ends[:-1], ends[1:], strict=True)]
+        return found
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
