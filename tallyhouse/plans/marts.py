@@ -17,7 +17,7 @@ from tallyhouse.functions.sql import register_sql_functions
 from tallyhouse.functions.tiers import customer_tier
 from tallyhouse.plans import star
 from tallyhouse.sources.tables import Sources
-from tallyhouse.workspace import save_table
+from tallyhouse.workspace import save_table, save_view
 
 ACTIVE_DAYS = 90
 RFM_AS_OF = "1998-08-02"
@@ -237,46 +237,45 @@ def rfm_segments(rfm: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 FORECAST_HORIZON = 12
-MIN_MONTH_SHARE = 0.1
+# First and last whole month of regular trade.
+FORECAST_FROM, FORECAST_TO = "1992-01-01", "1998-02-01"
 
 
-def revenue_forecast(monthly: DataFrame, horizon: int = FORECAST_HORIZON,
-                     min_month_share: float = MIN_MONTH_SHARE) -> DataFrame:
-    """Linear-trend forecast of monthly revenue for ``horizon`` months after the data.
+def revenue_forecast(monthly: DataFrame, first: str = FORECAST_FROM, last: str = FORECAST_TO,
+                     horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """Linear-trend forecast of monthly revenue for the ``horizon`` months after ``last``.
 
     The trend is a least-squares line of total revenue over the month index,
-    fitted with Spark's regression aggregates on the months holding at least
-    ``min_month_share`` of the busiest month's orders (sparse months from stray
-    dates would otherwise tilt the line). Output: every fitted month with its
-    actual and trend revenue (kind ``actual``), then the forecast months (kind
-    ``forecast``, actual NULL).
+    fitted with Spark's regression aggregates on the months from ``first`` to
+    ``last`` (dates of their first days), so that neither a month still under
+    way nor stray dates tilt it. Output: every month with orders, inside that
+    range or not, with its actual and trend revenue (kind ``actual``), and the
+    forecast months (kind ``forecast``, actual NULL). Without two months to fit
+    on, the trend is NULL.
     """
     idx = (F.year("month") * 12 + F.month("month") - 1).cast("double")
     months = monthly.filter(F.col("month").isNotNull()).withColumn("_x", idx)
-    busiest = months.agg(F.max("order_count")).scalar()
-    train = months.filter(F.col("order_count") >= busiest * F.lit(min_month_share))
+    train = months.filter(F.col("month").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     y = F.col("total_revenue").cast("double")
     fit = train.agg(
         F.regr_slope(y, F.col("_x")).alias("slope"),
         F.regr_intercept(y, F.col("_x")).alias("intercept"),
-        F.max("_x").alias("last_x"),
     )
     slope = fit.select("slope").scalar()
     intercept = fit.select("intercept").scalar()
-    actual = train.select(
+    actual = months.select(
         "month", F.lit("actual").alias("kind"),
         F.col("total_revenue").cast("decimal(22,2)").alias("actual_revenue"),
         (intercept + slope * F.col("_x")).cast("decimal(22,2)").alias("trend_revenue"),
     )
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
     future = fit.select(
-        "slope", "intercept", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step"), "last_x"
-    ).select(
-        F.add_months(F.make_date((F.col("last_x") / 12).cast("int"),
-                                 (F.col("last_x") % 12 + 1).cast("int"), F.lit(1)),
-                     F.col("_step")).alias("month"),
+        "slope", "intercept", ahead.alias("_step")
+    ).withColumn("month", F.add_months(F.lit(last).cast("date"), F.col("_step"))).select(
+        "month",
         F.lit("forecast").alias("kind"),
         F.lit(None).cast("decimal(22,2)").alias("actual_revenue"),
-        (F.col("intercept") + F.col("slope") * (F.col("last_x") + F.col("_step"))).cast(
+        (F.col("intercept") + F.col("slope") * idx).cast(
             "decimal(22,2)").alias("trend_revenue"),
     )
     return actual.unionByName(future)
@@ -311,7 +310,7 @@ def order_total_reconciliation(orders: DataFrame, lineitem: DataFrame) -> DataFr
 # Jobs over the raw tables in ``root``.
 
 def _fact(src: Sources) -> DataFrame:
-    return star.star_frames(src)["fact_order_line_item"]
+    return star.star_frames(src, supply_cost=False)["fact_order_line_item"]
 
 
 def order_values_job(spark: SparkSession, root: str) -> DataFrame:
@@ -320,7 +319,7 @@ def order_values_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ltv_frame(src: Sources) -> DataFrame:
-    frames = star.star_frames(src)
+    frames = star.star_frames(src, supply_cost=False)
     return mart_customer_ltv(frames["fact_order_line_item"], frames["dim_customer"])
 
 
@@ -339,8 +338,13 @@ def _rfm(src: Sources) -> DataFrame:
 
 
 def customer_rfm_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the customer RFM table (as of the last order date of the data set)."""
-    return save_table(_rfm(Sources(spark, root)), "customer_rfm_scores")
+    """Replace the customer RFM table (as of the last order date of the data set).
+
+    The session view ``customer_rfm_preview`` shows the first customers who ordered.
+    """
+    saved = save_table(_rfm(Sources(spark, root)), "customer_rfm_scores")
+    save_view(rfm_preview(saved), "customer_rfm_preview")
+    return saved
 
 
 def monthly_sales_stats_job(spark: SparkSession, root: str) -> DataFrame:

@@ -173,35 +173,23 @@ def unsupplied_line_pairs(lineitem: DataFrame, partsupp: DataFrame) -> DataFrame
 
 # Approximate aggregates for dashboards at scale.
 
-EXACT_BELOW = 1000
+# Theta sketches keep 2**13 hashes: exact up to that many customers, 1.1% standard error beyond.
+SKETCH_LOG_SIZE = 13
 
 
-def daily_distinct_customers_approx(fact: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+def daily_distinct_customers_approx(fact: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
     """Exact lines and approximate distinct customers per order date.
 
-    Every day gets a HyperLogLog++ estimate (``rsd`` relative standard
-    deviation, a few standard deviations inside 5% for large days). Register
-    collisions make tiny days miss by one, so days estimated below
-    ``exact_below`` are counted exactly instead: their (day, customer) pairs
-    number at most ``exact_below`` per day, so that pass is bounded by the
-    calendar, not by the data.
+    Every day's customers go into one theta sketch of bounded size, built
+    map-side and merged. A day without a known customer has 0.
     """
-    dated = fact.filter(F.col("order_date").isNotNull())
-    est = dated.groupBy("order_date").agg(
+    days = fact.filter(F.col("order_date").isNotNull()).groupBy("order_date").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("customer_key", rsd).alias("_approx"),
+        F.theta_sketch_agg("customer_key", log_size).alias("_sketch"),
     )
-    small_days = est.filter(F.col("_approx") < exact_below).select("order_date")
-    exact = (
-        dated.filter(F.col("customer_key").isNotNull())
-        .join(small_days, "order_date", "left_semi")
-        .select("order_date", "customer_key").distinct()
-        .groupBy("order_date").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "order_date", "left").select(
+    return days.select(
         "order_date", "lines",
-        F.when(F.col("_approx") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_approx")).cast("bigint").alias("approx_customers"),
+        F.coalesce(F.theta_sketch_estimate("_sketch"), F.lit(0)).cast("bigint").alias("approx_customers"),
     )
 
 
@@ -243,7 +231,8 @@ def frequent_products(lineitem: DataFrame, support: float = 0.01) -> DataFrame:
 # Jobs over the raw tables in ``root``.
 
 def _frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return star.star_frames(Sources(spark, root))
+    """The star without supply costs, which only the supplier margin needs."""
+    return star.star_frames(Sources(spark, root), supply_cost=False)
 
 
 def customers_by_nation_job(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +263,7 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     from tallyhouse.plans import staging
 
     src = Sources(spark, root)
-    stg = staging.stg_order_line_item(src["raw_lineitem"], src["raw_orders"], src["raw_partsupp"])
+    stg = staging.stg_order_line_item(src["raw_lineitem"], src["raw_orders"], None)
     return star.fact_columns(stg)
 
 
@@ -287,7 +276,7 @@ def ship_delay_by_mode_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supplier_margin_by_year_job(spark: SparkSession, root: str) -> DataFrame:
-    return supplier_margin_by_year(_frames(spark, root)["fact_order_line_item"])
+    return supplier_margin_by_year(star.star_frames(Sources(spark, root))["fact_order_line_item"])
 
 
 def unsupplied_line_pairs_job(spark: SparkSession, root: str) -> DataFrame:

@@ -157,12 +157,14 @@ def accepted_value_failures(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def relationship_failures(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([
-        q.check_relationship(tables[FACT], c, tables[pt], pc).select(
-            F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), "child_rows"
-        )
-        for c, pt, pc in RELATIONSHIPS
+    """Fact keys without a parent row, with their number of rows; the fact is read once for all its keys."""
+    keys = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c, _, _ in RELATIONSHIPS])
+    values = (tables[FACT].select(F.inline(keys)).filter(F.col("value").isNotNull())
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("child_rows")))
+    parents = _union([
+        tables[t].select(F.lit(c).alias("column_name"), F.col(key).cast("string").alias("value")) for c, t, key in RELATIONSHIPS
     ])
+    return values.join(parents, ["column_name", "value"], "left_anti")
 
 
 def _status(df: DataFrame) -> DataFrame:
@@ -206,8 +208,8 @@ def run_data_tests(tables: dict[str, DataFrame]) -> DataFrame:
 
 # Jobs: build the star from the raw tables in ``root`` and check it.
 
-def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return star.star_frames(Sources(spark, root))
+def _tables(spark: SparkSession, root: str, supply_cost: bool = False) -> dict[str, DataFrame]:
+    return star.star_frames(Sources(spark, root), supply_cost)
 
 
 def null_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +221,7 @@ def duplicate_keys_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def not_null_failures_job(spark: SparkSession, root: str) -> DataFrame:
-    return not_null_failures(_tables(spark, root))
+    return not_null_failures(_tables(spark, root, supply_cost=True))
 
 
 def unique_failures_job(spark: SparkSession, root: str) -> DataFrame:

@@ -129,10 +129,12 @@ LINE_COLUMNS = [
 ]
 
 
-def stg_order_line_item(lineitem: DataFrame, orders: DataFrame, partsupp: DataFrame) -> DataFrame:
+def stg_order_line_item(lineitem: DataFrame, orders: DataFrame, partsupp: DataFrame | None) -> DataFrame:
     """Lines with their order's customer, date, status and priority, and the supply cost.
 
-    Both joins are left joins on the fact's largest inputs, so neither side is
+    Without ``partsupp`` the supply cost is left out, and with it a shuffle of
+    all lines by product. A (product, supplier) pair has one supply record at
+    most, so the rows are the same. Both joins are left joins on the fact's largest inputs, so neither side is
     broadcast by hint; the planner (with AQE's skew handling for the hot
     product) picks the strategy from the actual sizes.
     """
@@ -157,21 +159,23 @@ def stg_order_line_item(lineitem: DataFrame, orders: DataFrame, partsupp: DataFr
     o = stg_order(orders).select(
         F.col("order_key").alias("_ok"), "customer_key", "order_date", "order_status", "order_priority"
     )
-    ps = stg_product_supplier(partsupp).select(
-        F.col("product_key").alias("_pk"), F.col("supplier_key").alias("_sk"), "supply_cost"
-    )
-    # Supply costs first, orders second: the result stays hash-partitioned by
-    # order key, which order-level aggregates downstream reuse without a shuffle.
-    joined = li.join(
-        ps, (li["product_key"] == ps["_pk"]) & (li["supplier_key"] == ps["_sk"]), "left"
-    ).join(o, F.col("order_key") == o["_ok"], "left")
-    return joined.select(
-        *LINE_COLUMNS, "customer_key", "order_date", "order_status", "order_priority", "supply_cost"
-    )
-
-
-def staging_views(src: Sources) -> dict[str, DataFrame]:
-    """All eight staging frames, keyed by view name, built from one set of sources."""
+    columns = [*LINE_COLUMNS, "customer_key", "order_date", "order_status", "order_priority"]
+    if partsupp is not None:
+        ps = stg_product_supplier(partsupp).select(
+            F.col("product_key").alias("_pk"), F.col("supplier_key").alias("_sk"), "supply_cost"
+        )
+        # Supply costs first, orders second: the result stays hash-partitioned by
+        # order key, which order-level aggregates downstream reuse without a shuffle.
+        li = li.join(ps, (li["product_key"] == ps["_pk"]) & (li["supplier_key"] == ps["_sk"]), "left")
+        columns.append("supply_cost")
+    return li.join(o, F.col("order_key") == o["_ok"], "left").select(*columns)
+
+
+def staging_views(src: Sources, supply_cost: bool = True) -> dict[str, DataFrame]:
+    """All eight staging frames, keyed by view name, built from one set of sources.
+
+    ``supply_cost=False`` stages the lines without their supply cost.
+    """
     return {
         "stg_region": stg_region(src["raw_region"]),
         "stg_nation": stg_nation(src["raw_nation"], src["raw_region"]),
@@ -181,7 +185,7 @@ def staging_views(src: Sources) -> dict[str, DataFrame]:
         "stg_product_supplier": stg_product_supplier(src["raw_partsupp"]),
         "stg_order": stg_order(src["raw_orders"]),
         "stg_order_line_item": stg_order_line_item(
-            src["raw_lineitem"], src["raw_orders"], src["raw_partsupp"]
+            src["raw_lineitem"], src["raw_orders"], src["raw_partsupp"] if supply_cost else None
         ),
     }
 

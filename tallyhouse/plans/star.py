@@ -151,7 +151,9 @@ def fact_columns(stg_order_line_item: DataFrame) -> DataFrame:
 
 
 def fact_order_line_item(stg_order_line_item: DataFrame) -> DataFrame:
-    return fact_columns(stg_order_line_item).select(*FACT_COLUMNS)
+    """The fact; it has a supply cost if the staged lines have one."""
+    lines = fact_columns(stg_order_line_item)
+    return lines.select(*[c for c in FACT_COLUMNS if c != "supply_cost" or c in lines.columns])
 
 
 def fact_for_storage(fact: DataFrame) -> DataFrame:
@@ -164,9 +166,13 @@ def fact_for_storage(fact: DataFrame) -> DataFrame:
     return fact.sortWithinPartitions("order_date")
 
 
-def star_frames(src: Sources) -> dict[str, DataFrame]:
-    """The six dimensions and the fact, unsaved, from one set of sources."""
-    stg = staging.staging_views(src)
+def star_frames(src: Sources, supply_cost: bool = True) -> dict[str, DataFrame]:
+    """The six dimensions and the fact, unsaved, from one set of sources.
+
+    Queries that need no supply cost pass ``supply_cost=False`` and save the
+    join that brings it.
+    """
+    stg = staging.staging_views(src, supply_cost)
     return {
         "dim_customer": dim_customer(stg["stg_customer"]),
         "dim_supplier": dim_supplier(stg["stg_supplier"]),

@@ -66,7 +66,7 @@ def test_frequent_products_exact_support(spark):
     assert all(abs(v - counts[k]) <= 0.001 * n for k, v in got.items())
 
 
-def test_large_days_use_the_sketch_within_bound(spark):
+def test_large_and_small_days_within_bound(spark):
     from pyspark.sql import functions as F
 
     big = spark.range(0, 60000).select(

@@ -9,7 +9,7 @@ import numpy as np
 
 from tallyhouse.functions.tiers import TIER_LIMITS
 from tallyhouse.plans.marts import (
-    CHURN_DAYS, RFM_AS_OF, customer_churn_flags, customer_rfm_scores, monthly_sales_stats, revenue_forecast,
+    CHURN_DAYS, FORECAST_FROM, FORECAST_TO, RFM_AS_OF, customer_churn_flags, customer_rfm_scores, monthly_sales_stats, revenue_forecast,
 )
 from tallyhouse.sources.tables import Sources
 
@@ -33,13 +33,13 @@ def test_churn_flags_follow_the_rule(spark):
 
 
 def _months(monthly_rows):
-    busiest = max(r["order_count"] for r in monthly_rows if r["month"] is not None)
-    return [r for r in monthly_rows if r["month"] is not None and r["order_count"] >= 0.1 * busiest]
+    return [r for r in monthly_rows if r["month"] is not None and FORECAST_FROM <= r["month"].isoformat() <= FORECAST_TO]
 
 
 def test_forecast_equals_least_squares(spark):
     monthly = monthly_sales_stats(_src(spark)["raw_orders"])
-    train = _months(monthly.collect())
+    months = monthly.collect()
+    train = _months(months)
     x = np.array([r["month"].year * 12 + r["month"].month - 1 for r in train], dtype=float)
     y = np.array([float(r["total_revenue"]) for r in train])
     slope, intercept = np.polyfit(x, y, 1)
@@ -53,15 +53,16 @@ def test_forecast_equals_least_squares(spark):
         expect = intercept + slope * (x.max() + step)
         assert abs(float(r["trend_revenue"]) - expect) <= 0.01 + 1e-9 * abs(expect)
     actual = [r for r in out if r["kind"] == "actual"]
-    assert len(actual) == len(train)
+    assert {r["month"] for r in actual} == {r["month"] for r in months} - {None}
+    assert len(actual) > len(train)
 
 
 def test_forecast_on_held_out_months(spark):
-    """Fit on all but the last six busy months; the trend is within 20% on the held-out total."""
+    """Fit on all but the last six months; the trend is within 20% on the held-out total."""
     monthly = monthly_sales_stats(_src(spark)["raw_orders"])
     train = _months(monthly.collect())
-    cutoff = sorted(r["month"] for r in train)[-6]
-    fitted = revenue_forecast(monthly.filter(monthly["month"] < cutoff), horizon=6).collect()
+    before, cutoff = sorted(r["month"] for r in train)[-7:-5]
+    fitted = revenue_forecast(monthly, last=before.isoformat(), horizon=6).collect()
     predicted = sum(float(r["trend_revenue"]) for r in fitted if r["kind"] == "forecast")
     held_out = sum(float(r["total_revenue"]) for r in train if r["month"] >= cutoff)
     assert abs(predicted - held_out) <= 0.2 * held_out

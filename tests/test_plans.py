@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tallyhouse.plans import marts, profiling, star
+from tallyhouse.plans import marts, profiling, quality, star
 from tallyhouse.sources.tables import Sources
 
 from conftest import data_root
@@ -49,3 +49,24 @@ def test_lifetime_value_scans_only_needed_line_columns(spark):
     plan = _plan(marts.mart_customer_ltv(frames["fact_order_line_item"], frames["dim_customer"]))
     line_scan = [part for part in plan.split("Scan parquet") if "raw_lineitem" in part][0]
     assert "l_comment" not in line_scan and "l_shipmode" not in line_scan
+
+
+COST_FREE = [
+    marts.order_values_job, profiling.orders_by_status_job, profiling.top_products_job,
+    profiling.monthly_revenue_by_status_job, profiling.revenue_by_region_month_job, profiling.returns_by_month_job,
+    profiling.ship_delay_by_mode_job, profiling.daily_distinct_customers_approx_job,
+    profiling.order_value_quantiles_monthly_job, marts.customer_tier_by_region_job, quality.unique_failures_job,
+    quality.relationship_failures_job,
+]
+
+
+@pytest.mark.parametrize("job", COST_FREE, ids=lambda job: job.__name__)
+def test_supply_records_are_read_only_for_their_cost(spark, job):
+    assert "raw_partsupp" not in _plan(job(spark, os.path.join(data_root(), "sf0.001")))
+
+
+def test_relationships_read_the_lines_once_for_all_keys(spark):
+    plan = _plan(quality.relationship_failures_job(spark, os.path.join(data_root(), "sf0.001")))
+    scans = [part.split("\n")[0] for part in plan.split("FileScan parquet")[1:] if "raw_lineitem" in part.split("\n")[0]]
+    # The second scan lists the codes of the fulfilment dimension.
+    assert len(scans) == 2
