@@ -17,7 +17,8 @@ from tallyhouse.plans import governance, staging, star
 
 
 def test_validators(spark):
-    rows = [("0901234567", "test@gmail.com"), ("123", "invalid-email"), ("098765432112", "user@company.vn"),
+    # Contacts made up for this test.
+    rows = [("0312345670", "ana.li@example.org"), ("77", "no at sign"), ("031234567089", "sales@shop.example"),
             ("29-101-107-1013", "user@localhost"), (None, None), ("0901234567\n", "a@b.co\n"),
             ("+84 901 234 567", "x.y%z+w-1@sub.domain.org")]
     df = spark.createDataFrame(rows, "phone string, email string")
