@@ -1,8 +1,9 @@
 """Licences of files: notices found by TF-IDF similarity, and inherited down the folders.
 
-Every line of a file is compared with short licence notices by the cosine of
-their TF-IDF vectors; how rare the notices' words are is counted over all
-files. A file without a notice of its own has the licence of the nearest
+Short licence notices are compared with stretches of a file's words about as
+long as they are, by the cosine of their TF-IDF vectors; how rare the words
+are is counted over all files. So what else stands in a notice's line does not
+matter. A file without a notice of its own has the licence of the nearest
 folder above it that holds a licence file. Everything is DataFrame operations:
 only the notices' few words are looked for, and folders are joined, not files.
 """
@@ -11,6 +12,8 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,47 +48,87 @@ def _terms(notice: str) -> list[str]:
 VOCABULARY = sorted({t for _, notice in NOTICES for t in _terms(notice)})
 
 
-def rarity(files: DataFrame) -> dict[str, float]:
-    """Inverse document frequency of the notices' terms over all ``files``; at ``""`` that of a term nobody uses."""
-    held = F.array_intersect(F.split(F.lower(F.coalesce("text", F.lit(""))), BREAKS), F.array(*map(F.lit, VOCABULARY)))
-    rows = files.select(F.explode(F.concat(F.array(F.lit("")), held)).alias("term")).groupBy("term").count().collect()
-    counts = {r.term: r["count"] for r in rows}
-    n = counts.get("", 0)
-    return {t: 1 + math.log((1 + n) / (1 + counts.get(t, 0) * bool(t))) for t in ["", *VOCABULARY]}
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), BREAKS), lambda t: (t != "") & ~t.isin(*COMMON))
 
 
-def _weight(times: float | Column) -> float | Column:
-    return 1 + (F.log(times) if isinstance(times, Column) else math.log(times))
+def document_frequencies(files: DataFrame) -> DataFrame:
+    """Per term the number of ``files`` that hold it; the empty term stands for all files."""
+    held = F.array_distinct(_words(F.coalesce("text", F.lit(""))))
+    return checkpointed(files.select(F.explode(F.concat(F.array(F.lit("")), held)).alias("term")).groupBy("term").agg(F.count("*").alias("files")))
 
 
-def best_notice(text: Column, idf: dict[str, float]) -> Column:
-    """Struct (score, licence) of the notice nearest to any line of ``text``; null if no line has one of their terms."""
-    weights = F.create_map(*(F.lit(x) for item in idf.items() for x in item))
+def notice_vectors(counts: dict[str, int]) -> list[dict[str, float]]:
+    """The TF-IDF vector of each notice, of length one, from the number of files per term."""
+    found = []
+    for _, notice in NOTICES:
+        own = _terms(notice)
+        vector = {t: (1 + math.log(own.count(t))) * (1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(t, 0)))) for t in own}
+        length = math.sqrt(sum(v * v for v in vector.values()))
+        found.append({t: v / length for t, v in vector.items()})
+    return found
 
-    def compare(terms: Column) -> Column:
-        def scores(vector: Column) -> Column:
-            norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda a, v: a + v["w"] * v["w"]))
-            found = []
-            for licence, notice in NOTICES:
-                own = _terms(notice)
-                values = {t: _weight(own.count(t)) * idf[t] for t in own}
-                length = math.sqrt(sum(v * v for v in values.values()))
-                table = F.create_map(*(F.lit(x) for item in values.items() for x in item))
-                found.append(F.struct((_dot(vector, table) / (norm * length)).alias("score"), F.lit(licence).alias("licence")))
-            return F.array_max(F.array(*found))
 
-        vector = F.transform(F.array_distinct(terms), lambda t: F.struct(t.alias("t"), (
-            _weight(F.size(F.filter(terms, lambda x: x == t))) * F.coalesce(F.try_element_at(weights, t), F.lit(idf[""]))).alias("w")))
-        return bind(vector, scores)
+def _needed(vector: dict[str, float], similarity: float) -> set[str]:
+    """The rarest terms of a notice; the others alone cannot reach ``similarity``."""
+    rest, needed = 1.0, set()
+    for t, v in sorted(vector.items(), key=lambda x: -x[1]):
+        if rest < similarity * similarity - 1e-9:
+            break
+        needed.add(t)
+        rest -= v * v
+    return needed
 
-    words = lambda line: F.filter(F.split(F.lower(line), BREAKS), lambda t: (t != "") & ~t.isin(*COMMON))
-    # A line without any of the terms has a cosine of zero.
-    lines = F.filter(F.transform(F.split(text, "\n"), words), lambda t: F.arrays_overlap(t, F.array(*map(F.lit, VOCABULARY))))
-    return F.array_max(F.transform(lines, compare))
 
+def stretches(text: Column, vectors: list[dict[str, float]], similarity: float) -> Column:
+    """Array of structs (notice, words): what in ``text`` may be as near to a notice as ``similarity``; null if nothing.
 
-def _dot(vector: Column, table: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda a, v: a + v["w"] * F.coalesce(F.try_element_at(table, v["t"]), F.lit(0.0)))
+    A notice is compared with as many words as it has itself, from each of its
+    terms on, across line breaks, and with whole lines of no more words. A
+    cosine is at most the length of the part of the notice that both share, so
+    leaving out stretches below that loses none.
+    """
+    def near(lines: Column) -> Column:
+        def of_words(words: Column) -> Column:
+            found = []
+            for k, ((_, notice), vector) in enumerate(zip(NOTICES, vectors, strict=True)):
+                size, own = len(_terms(notice)), F.array(*map(F.lit, vector))
+                squares = F.create_map(*(F.lit(x) for t, v in vector.items() for x in (t, v * v)))
+                places = F.filter(F.transform(words, lambda t, i: F.when(t.isin(*vector), F.greatest(F.lit(0), F.least(i, F.size(words) - size)))),
+                                  lambda i: i.isNotNull())
+                parts = F.concat(F.filter(lines, lambda x: F.size(x) <= size),
+                                 F.transform(F.array_distinct(places), lambda i: F.slice(words, i + 1, size)))
+                shared = lambda x: F.aggregate(F.array_intersect(x, own), F.lit(0.0), lambda a, t: a + squares[t])
+                found.append(F.transform(F.filter(parts, lambda x: shared(x) >= similarity * similarity - 1e-9),
+                                         lambda x: F.struct(F.lit(k).alias("notice"), x.alias("words"))))
+            return F.array_distinct(F.flatten(F.array(*found)))
+        return bind(F.flatten(lines), of_words)
+
+    lower = F.lower(text)
+    holds = [lower.contains(t) for t in sorted(set().union(*(_needed(v, similarity) for v in vectors)))]
+    parts = F.when(reduce(or_, holds), bind(F.transform(F.split(text, "\n"), _words), near))
+    return F.when(F.size(parts) > 0, parts)
+
+
+def best_notices(files: DataFrame, similarity: float) -> DataFrame:
+    """``files`` with ``_found``: struct (score, licence) of the notice nearest to a stretch of the text, null below ``similarity``."""
+    frequencies = document_frequencies(files)
+    counts = {r.term: r.files for r in frequencies.filter(F.col("term").isin("", *VOCABULARY)).collect()}
+    vectors = notice_vectors(counts)
+    own = files.withColumn("_near", stretches(F.col("text"), vectors, similarity))
+    texts = checkpointed(own.filter("_near is not null").select("_near").distinct())
+    parts = texts.select(F.explode("_near").alias("part")).distinct()
+    values = F.create_map(*(F.lit(x) for k, vector in enumerate(vectors) for t, v in vector.items() for x in (f"{k} {t}", v)))
+    often = F.size(F.filter("part.words", lambda t: t == F.col("term")))
+    weight = (1 + F.log(often)) * (1 + F.log((1 + counts.get("", 0)) / (1 + F.col("files"))))
+    scores = (parts.select("part", F.explode(F.array_distinct("part.words")).alias("term")).join(frequencies, "term")
+              .select("part", weight.alias("w"), F.coalesce(F.try_element_at(values, F.concat_ws(" ", "part.notice", "term")), F.lit(0.0)).alias("v"))
+              .groupBy("part").agg((F.sum(F.col("w") * F.col("v")) / F.sqrt(F.sum(F.col("w") * F.col("w")))).alias("score"))
+              .filter(F.col("score") >= similarity))
+    licence = F.array(*(F.lit(name) for name, _ in NOTICES))[F.col("part.notice")]
+    found = checkpointed(texts.select("_near", F.explode("_near").alias("part")).join(scores, "part")
+                         .groupBy("_near").agg(F.max(F.struct("score", licence.alias("licence"))).alias("_found")))
+    return own.join(found, "_near", "left").drop("_near")
 
 
 def folder_of(path: Column) -> Column:
@@ -102,8 +145,7 @@ def scan(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     files, the one nearest to its notice counts, ties by name.
     """
     found = F.col("_found")
-    own = files.drop("licence", "score", "origin", "origin_folder").withColumn("_found", best_notice(F.col("text"), rarity(files)))
-    own = own.withColumns({"_found": F.when(found["score"] >= similarity, found), "_folder": folder_of(F.col("path"))})
+    own = best_notices(files.drop("licence", "score", "origin", "origin_folder"), similarity).withColumn("_folder", folder_of(F.col("path")))
     folders = checkpointed(own.groupBy("_folder").agg(F.max(F.when(
         F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE), found)).alias("held")).filter("_folder is not null"))
     parts = F.split("_folder", "/")

@@ -30,6 +30,20 @@ def test_notices_and_nearest_folders(spark):
         assert r.licence is None or r.score >= licences.SIMILARITY
 
 
+def test_other_words_around_a_notice_do_not_hide_it(spark):
+    # Made-up copyright lines.
+    texts = {
+        "Copyright (c) 2024 Jane Doe. Released under the MIT License.": "MIT",
+        "Copyright 2020 The Foo Authors. Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "# Copyright 2021 Some Very Long Company Name, all rights reserved. Licensed under the Apache\n# License, Version 2.0; see elsewhere": "Apache-2.0",
+        "MIT License\n\nCopyright 2019 Jane Doe": "MIT",
+        "the public version of this story was released by its author": None,
+    }
+    rows = [(f"{i}/a.txt", t) for i, t in enumerate(texts)] + [(f"x/{i}", f"other text number {i}") for i in range(500)]
+    found = {r.text: r.licence for r in licences.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {t: found[t] for t in texts} == texts
+
+
 @pytest.mark.parametrize("licence,notice", licences.NOTICES)
 def test_each_notice_is_nearest_to_itself(licence, notice):
     own = set(licences._terms(notice))
