@@ -63,11 +63,12 @@ def _precision(units: DataFrame) -> float:
     return min(10_000.0, max(1.0, p * (1 - p) / between - 1)) if between > 0 else 10_000.0
 
 
-def host_reputations(outcomes: DataFrame, bound: float = BOUND) -> DataFrame:
-    """Per host of ``outcomes`` (host, bad): pages, estimated share of bad pages, and its lower bound.
+def reputations(outcomes: DataFrame, bound: float = BOUND) -> dict[str, DataFrame]:
+    """Per level (suffix, domain, host) of ``outcomes`` (host, bad): pages, estimated share of bad pages, and a lower bound.
 
     ``bad`` is 0 or 1; rows with a null are ignored. Pages are counted per
-    host first, so a host with very many pages is one row from then on.
+    host first, so a host with very many pages is one row from then on. The
+    bound of a domain or suffix is that of a host in it without any pages.
     """
     hosts = (outcomes.filter("host is not null and bad in (0, 1)").groupBy("host")
              .agg(F.sum("bad").cast("double").alias("bad"), F.count("*").cast("double").alias("pages"))
@@ -75,6 +76,7 @@ def host_reputations(outcomes: DataFrame, bound: float = BOUND) -> DataFrame:
     whole = hosts.agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages")).first()
     share = (whole.bad or 0.0) / (whole.pages or 1.0)
     prior = None
+    rates = {}
     for level in LEVELS:
         own = (hosts.groupBy(level, *(["suffix"] if level == "domain" else ["domain"] if level == "host" else []))
                .agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages")))
@@ -84,24 +86,43 @@ def host_reputations(outcomes: DataFrame, bound: float = BOUND) -> DataFrame:
         else:
             own = own.join(prior, own.columns[1])
         a, n = F.col("bad") + strength * F.col("prior"), F.col("pages") + strength
-        rates = own.withColumn("share", a / n)
-        prior = rates.select(level, F.col("share").alias("prior"))
-    spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("pages") + strength + 1))
-    return rates.select("host", F.col("pages").cast("long").alias("pages"), "share",
-                        F.greatest(F.lit(0.0), F.col("share") - bound * spread).alias("lower"))
+        rates[level] = own.withColumn("share", a / n)
+        prior = rates[level].select(level, F.col("share").alias("prior"))
+
+    def bounded(level: str) -> DataFrame:
+        seen = F.col("pages") if level == "host" else F.lit(0.0)
+        spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (seen + strength + 1))
+        return rates[level].select(level, F.col("pages").cast("long").alias("pages"), "share",
+                                   F.greatest(F.lit(0.0), F.col("share") - bound * spread).alias("lower"))
+
+    return {level: bounded(level) for level in LEVELS}
+
+
+def host_reputations(outcomes: DataFrame, bound: float = BOUND) -> DataFrame:
+    """Per host of ``outcomes`` (host, bad): pages, estimated share of bad pages, and its lower bound."""
+    return reputations(outcomes, bound)["host"]
+
+
+def lower_bounds(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per distinct ``host`` the lower bound of its share of bad pages: its own, else its domain's, else its suffix's, else null."""
+    found = (hosts.select("host").distinct()
+             .withColumns({"domain": _last_labels(F.col("host"), 2), "suffix": _last_labels(F.col("host"), 1)}))
+    for level, rates in reputations(outcomes).items():
+        found = found.join(rates.select(level, F.col("lower").alias(f"{level}_lower")), level, "left")
+    return found.select("host", F.coalesce("host_lower", "domain_lower", "suffix_lower").alias("lower"))
 
 
 def judge(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str]], accepted: float = ACCEPTED_SHARE) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) added or replaced.
 
     The longest fitting rule decides; without one, the host's reputation does.
-    Hosts without known outcomes are allowed, and so are null urls and urls
-    without ``://``, whose host and path are empty.
+    A host without known outcomes has the reputation of its registered domain,
+    else of its suffix; if these have none either, it is allowed. So are null
+    urls and urls without ``://``, whose host and path are empty.
     """
-    reputations = host_reputations(outcomes)
     match, lower, key = (free_name(pages, n) for n in ("match", "lower", "known_host"))
     pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    known = reputations.select(F.col("host").alias(key), F.col("lower").alias(lower))
+    known = lower_bounds(pages, outcomes).select(F.col("host").alias(key), F.col("lower").alias(lower))
     judged = pages.withColumn(match, match_rule(F.col("host"), F.col("path"), rules)).join(known, F.col("host") == F.col(key), "left")
     by_host = F.when(F.col(lower) > accepted, "block").otherwise("allow")
     return judged.withColumns({"rule": F.col(match)["rule"], "verdict": F.coalesce(F.col(match)["verdict"], by_host)}).drop(match, lower, key)

@@ -40,3 +40,13 @@ def test_without_outcomes_all_other_hosts_are_allowed(spark):
     none = spark.createDataFrame([], "host string, bad int")
     assert reputation.judge(pages, none, RULES).first().verdict == "allow"
     assert reputation.judge(pages.limit(0), none, []).collect() == []
+
+
+def test_hosts_without_outcomes_follow_their_domain_else_their_suffix(spark):
+    outcomes = [(f"s{i}.spam.org", 1) for i in range(20) for _ in range(20)] + [(f"www.fine{i}.org", 0) for i in range(40) for _ in range(20)]
+    outcomes += [(f"www.d{i}.bad", 1) for i in range(20) for _ in range(20)]
+    urls = {"https://new.spam.org/": "block", "https://new.fine1.org/": "allow", "https://www.unseen.org/": "allow",
+            "https://www.unseen.bad/": "block", "https://www.unseen.com/": "allow"}
+    pages = spark.createDataFrame([(u,) for u in urls] * 2, "url string")
+    found = reputation.judge(pages, spark.createDataFrame(outcomes, "host string, bad int"), []).collect()
+    assert len(found) == 2 * len(urls) and {r.url: r.verdict for r in found} == urls
