@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.sources.csv_files import load_csv, load_csv_lenient, with_ingest_metadata, write_csv
 from tallyhouse.sources.schemas import RAW_SCHEMAS
-from tallyhouse.sources.stage import qualified
+from tallyhouse.sources.stage import parse_staged, qualified, read_whole_files
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("name", T.StringType()),
                        T.StructField("amount", T.DecimalType(12, 2))])
@@ -59,6 +59,16 @@ def test_ingest_metadata(spark):
     assert row["ingestion_time"] == at
 
 
+def test_a_quote_inside_an_unquoted_field_joins_no_lines(spark):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up rows with stray quotes beside properly quoted fields.
+    _write(f"{d}/stage", "a.csv", 'k,name,amount\n1,5" pipe,1\n2,b,2\n3,"a ""b"",\n5"" c\n"",d",3\n4,3" or 4",4\n5,"x",5\n6,7" y,6\n7,,7\n')
+    found = parse_staged(read_whole_files(spark, f"{d}/stage"), qualified(spark, f"{d}/stage"), SCHEMA).orderBy("line_no").collect()
+    assert [(r.k, r.name, r.amount) for r in found] == [
+        (1, '5" pipe', 1), (2, "b", 2), (3, 'a "b",\n5" c\n",d', 3), (4, '3" or 4"', 4), (5, "x", 5), (6, '7" y', 6), (7, None, 7)]
+    assert [r.line_no for r in found] == [2, 3, 4, 5, 6, 7, 8] and not any(r.reject_reason for r in found)
+
+
 def test_raw_table_round_trip_keeps_values(spark):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Made-up comments with commas, quotes, line breaks, padding and Unicode.
