@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import main_text, mixing, near_duplicates, neighbours, packing, passages, quality_rules, reputation, toxicity
+from tallyhouse.llm import main_text, mixing, near_duplicates, neighbours, packing, passages, pieces, quality_rules, reputation, toxicity
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 
@@ -85,3 +85,11 @@ def language_mixture_job(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     rated = mixing.rates(docs, docs.select("doc_id", F.col("lang").alias("domain")), DOMAIN_WEIGHTS)
     return rated.select("doc_id", "tokens", "posterior", "rate")
+
+
+def piece_encoding_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded to pieces and decoded again; digests of its ids and of the decoded text."""
+    decoded = pieces.decode(pieces.encode(read(spark, root, "documents")))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
