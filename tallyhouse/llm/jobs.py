@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import main_text, mixing, near_duplicates, neighbours, packing, passages, pieces, quality_rules, reputation, toxicity
+from tallyhouse.llm import alignment, main_text, mixing, near_duplicates, neighbours, packing, passages, pieces, quality_rules, reputation, toxicity
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 
@@ -93,3 +93,11 @@ def piece_encoding_job(spark: SparkSession, root: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def align_tokenizers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens by two vocabularies, aligned, and how common its links are in the corpus; a digest of its groups."""
+    aligned = alignment.align(read(spark, root, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
