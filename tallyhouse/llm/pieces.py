@@ -240,20 +240,21 @@ def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, spaced = surfaces(model_file or default_model())
         for batch in batches:
-            ids = batch.column("ids")
-            flat = ids.flatten()
-            at = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
-            found = table.take(flat)
-            ends = np.frombuffer(found.buffers()[1], np.int32)[found.offset:found.offset + len(found) + 1]
-            data = found.buffers()[2].to_pybytes() if len(found) else b""
-            texts = []
-            for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
-                begin, end = (int(ends[a]), int(ends[b])) if a < b else (0, 0)
-                # Begin and end tokens stand for no bytes, so the first piece may come after them.
-                while a < b and ends[a] == ends[a + 1]:
-                    a += 1
-                texts.append(readable(data[begin + (a < b and bool(spaced[flat[a].as_py()])):end]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            for piece in words.slices(batch, 4 * batch.column("ids").value_lengths().fill_null(0).to_numpy()):
+                ids = piece.column("ids")
+                flat = ids.flatten()
+                at = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
+                found = table.take(flat)
+                ends = np.frombuffer(found.buffers()[1], np.int32)[found.offset:found.offset + len(found) + 1]
+                data = found.buffers()[2].to_pybytes() if len(found) else b""
+                texts = []
+                for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
+                    begin, end = (int(ends[a]), int(ends[b])) if a < b else (0, 0)
+                    # Begin and end tokens stand for no bytes, so the first piece may come after them.
+                    while a < b and ends[a] == ends[a + 1]:
+                        a += 1
+                    texts.append(readable(data[begin + (a < b and bool(spaced[flat[a].as_py()])):end]))
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 

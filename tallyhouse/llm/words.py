@@ -92,7 +92,12 @@ def split(texts: list[str | None]) -> Words:
 
 def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of about ``CHUNK_BYTES`` of text, so that memory stays bounded."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64) + 1)
+    return slices(batch, pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
+
+
+def slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of about ``CHUNK_BYTES``, for rows of these sizes."""
+    ends = np.cumsum(sizes.astype(np.int64) + 1)
     begin = 0
     while begin < len(ends):
         before = ends[begin - 1] if begin else 0
