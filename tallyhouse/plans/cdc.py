@@ -91,7 +91,7 @@ def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame,
         def manifest() -> dict:
             counts = outcome.observed_counts()
             summary["message"] = f"Merged {counts['rows_merged']} rows."
-            return {"entity": entity, "version": version, "changes_consumed": consumed,
+            return {"entity": entity, "version": version, "changes_consumed": consumed, "bucket_count": table.buckets,
                     "message": summary["message"], **counts, "batches": {**done, source: [batch_id, version]}}
 
         published = table.publish_buckets(outcome.merged, version, touched, manifest,
@@ -104,18 +104,45 @@ def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame,
     return current(summary["message"])
 
 
+# Rows of a merge target per hash bucket, and the most buckets a table is cut into.
+BUCKET_ROWS = 1_000_000
+MOST_BUCKETS = 1 << 14
+
+
 def entity_table(spark: SparkSession, entity: str, store: str, target: DataFrame,
-                 buckets: int = 64) -> BucketedVersionedTable:
-    """The entity's merge target under ``store``, starting from ``target``."""
+                 buckets: int | None = None) -> BucketedVersionedTable:
+    """The entity's merge target under ``store``, starting from ``target``.
+
+    A new table gets as many buckets as its rows need, so that a batch of
+    scattered keys rewrites a small part of a large table and a small table
+    stays in few files. An existing one keeps its number.
+    """
     base = conform(target, RAW_SCHEMAS[ENTITY_TABLES[entity]])
-    return BucketedVersionedTable(spark, store, ENTITY_KEYS[entity], buckets=buckets, base=base)
+    table = BucketedVersionedTable(spark, store, ENTITY_KEYS[entity], base=base)
+    latest = table.latest_version()
+    known = table.manifest(latest).get("bucket_count") if latest is not None else buckets
+    table.buckets = known or min(MOST_BUCKETS, 1 + base.count() // BUCKET_ROWS)
+    return table
+
+
+def not_merged(table: BucketedVersionedTable, feed: DataFrame) -> DataFrame:
+    """The changes of files that no earlier merge into ``table`` has consumed."""
+    merged = [table.consumed_path(v) for v in table.versions()]
+    if not merged:
+        return feed
+    done = table.spark.read.parquet(*merged).select(F.col("file_name").alias("_done")).distinct()
+    return feed.join(done, F.col("file_name").eqNullSafe(F.col("_done")), "left_anti")
 
 
 def merge_feed(spark: SparkSession, entity: str, target: DataFrame, feed: DataFrame,
                store: str) -> DataFrame:
-    """Merge a whole feed as one new batch into what ``store`` holds, at first ``target``."""
+    """Merge a feed's new files as one batch into what ``store`` holds, at first ``target``.
+
+    Files merged into the store before are left out, so merging a feed again
+    changes nothing, its NULL keys included.
+    """
     table = entity_table(spark, entity, store, target)
-    merged, _ = apply_batch(entity, table, feed, batch_id=0, source=run_id(), view=ENTITY_TABLES[entity])
+    merged, _ = apply_batch(entity, table, not_merged(table, feed), batch_id=0, source=run_id(), view=ENTITY_TABLES[entity])
     return merged
 
 

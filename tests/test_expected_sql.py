@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from tallyhouse.plans import cdc, governance, marts, expected_sql, profiling, quality, refresh, staging, star, warehouse
+from tallyhouse.plans import (
+    baskets, cdc, governance, history, marts, expected_sql, profiling, quality, refresh, staging, star, trends, warehouse,
+)
 
 from compare import assert_same_bag, rows_of_duckdb, rows_of_spark
 from conftest import data_root, duckdb_with_tables
@@ -70,11 +72,23 @@ JOBS = {
     "landing_replayed_rows": cdc.landing_replayed_rows_job,
     "backfill_landing_batch": cdc.backfill_landing_batch_job,
     "incremental_daily_sales_refresh": refresh.incremental_daily_sales_refresh_job,
+    "customer_history": history.customer_history_job,
+    "late_change_overwrites": history.late_change_overwrites_job,
+    "products_bought_together": baskets.products_bought_together_job,
+    "customer_cohort_retention": trends.customer_cohort_retention_job,
+    "revenue_seasonality": trends.revenue_seasonality_job,
+}
+EXPECTED = expected_sql.EXPECTED | {
+    "customer_history": history.CUSTOMER_HISTORY,
+    "late_change_overwrites": history.LATE_CHANGE_OVERWRITES,
+    "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER,
+    "customer_cohort_retention": trends.CUSTOMER_COHORT_RETENTION,
+    "revenue_seasonality": trends.REVENUE_SEASONALITY,
 }
 
 
 def test_every_expected_statement_has_a_job():
-    missing = set(expected_sql.EXPECTED) - set(JOBS)
+    missing = set(EXPECTED) - set(JOBS)
     assert not missing
 
 
@@ -84,6 +98,6 @@ def test_job_matches_expected_sql(spark, folder, name):
     root = os.path.join(data_root(), folder)
     con = duckdb_with_tables(root)
     df = JOBS[name](spark, root)
-    expected = rows_of_duckdb(con, expected_sql.EXPECTED[name])
-    assert [f.name for f in df.schema.fields] == [d[0] for d in con.sql(expected_sql.EXPECTED[name]).description]
+    expected = rows_of_duckdb(con, EXPECTED[name])
+    assert [f.name for f in df.schema.fields] == [d[0] for d in con.sql(EXPECTED[name]).description]
     assert_same_bag(rows_of_spark(df), expected)
