@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,15 +41,32 @@ Piece = tuple[int, int, np.ndarray, int]  # document, start in it, ids, the docu
 
 
 def byte_pair_encoder(ranks_file: str) -> Callable[[str], np.ndarray]:
-    """Ids of a text by a byte-pair vocabulary stored as ranks (``token in base64, rank`` per line)."""
+    """Ids of a text by a byte-pair vocabulary stored as ranks (``token in base64, rank`` per line).
+
+    The reader of ranks gives up on very long runs of white space. Such texts
+    are encoded by the slower library for the same vocabulary, stored beside
+    the ranks with the ending ``.json``.
+    """
     import base64
 
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("byte_pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+    @lru_cache(maxsize=1)
+    def whole_vocabulary() -> Tokenizer:
+        return Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(whole_vocabulary().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 class SumOfSquares:

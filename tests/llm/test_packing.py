@@ -84,3 +84,15 @@ def test_ids_equal_those_of_the_reference_tokenizer():
     texts = ["Hello  world\n\n it's 12345 <|endoftext|> x", "ñandú 中文 🙂  z\r\n", " ", "''s a\tb  ", "\x00\x07 é"]
     for text in texts:
         assert encode(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_very_long_white_space_is_packed_whole(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000, "short"]
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for i, text in enumerate(texts):
+        pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
+        ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in pieces])
+        assert ids.tolist() == [*reference.encode(text, add_special_tokens=False).ids, 0]
