@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +31,18 @@ NOTICES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, "
                 "either version 3 of the License"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 COMMON = frozenset("a and any are as be by for form in is it may not of or that the this to under use with without work you".split())
+UNKNOWN = "unknown"
 LICENCE_FILE = "(?i)^(licen[cs]e|copying|notice)([.-][a-z0-9.-]*)?$"
 BREAKS = "[^\\p{L}\\p{N}]+"
 
@@ -86,7 +92,8 @@ def stretches(text: Column, vectors: list[dict[str, float]], similarity: float)
     A notice is compared with as many words as it has itself, from each of its
     terms on, across line breaks, and with whole lines of no more words. A
     cosine is at most the length of the part of the notice that both share, so
-    leaving out stretches below that loses none.
+    leaving out stretches below that loses none. Numbers tell versions apart,
+    so a stretch must hold all those of the notice.
     """
     def near(lines: Column) -> Column:
         def of_words(words: Column) -> Column:
@@ -99,7 +106,9 @@ def stretches(text: Column, vectors: list[dict[str, float]], similarity: float)
                 parts = F.concat(F.filter(lines, lambda x: F.size(x) <= size),
                                  F.transform(F.array_distinct(places), lambda i: F.slice(words, i + 1, size)))
                 shared = lambda x: F.aggregate(F.array_intersect(x, own), F.lit(0.0), lambda a, t: a + squares[t])
-                found.append(F.transform(F.filter(parts, lambda x: shared(x) >= similarity * similarity - 1e-9),
+                numbers = [t for t in vector if t.isdigit()]
+                same_version = lambda x: reduce(and_, (F.array_contains(x, t) for t in numbers), F.lit(True))
+                found.append(F.transform(F.filter(parts, lambda x: same_version(x) & (shared(x) >= similarity * similarity - 1e-9)),
                                          lambda x: F.struct(F.lit(k).alias("notice"), x.alias("words"))))
             return F.array_distinct(F.flatten(F.array(*found)))
         return bind(F.flatten(lines), of_words)
@@ -115,8 +124,11 @@ def best_notices(files: DataFrame, similarity: float) -> DataFrame:
     frequencies = document_frequencies(files)
     counts = {r.term: r.files for r in frequencies.filter(F.col("term").isin("", *VOCABULARY)).collect()}
     vectors = notice_vectors(counts)
-    own = files.withColumn("_near", stretches(F.col("text"), vectors, similarity))
-    texts = checkpointed(own.filter("_near is not null").select("_near").distinct())
+    # Searching costs far more than reading, so it is done once, and what was found is joined back by the text.
+    digest = F.md5(F.col("text").cast("binary"))
+    near = checkpointed(files.select(digest.alias("_text"), stretches(F.col("text"), vectors, similarity).alias("_near"))
+                        .filter("_near is not null").dropDuplicates(["_text"]))
+    texts = near.select("_near").distinct()
     parts = texts.select(F.explode("_near").alias("part")).distinct()
     values = F.create_map(*(F.lit(x) for k, vector in enumerate(vectors) for t, v in vector.items() for x in (f"{k} {t}", v)))
     often = F.size(F.filter("part.words", lambda t: t == F.col("term")))
@@ -126,9 +138,10 @@ def best_notices(files: DataFrame, similarity: float) -> DataFrame:
               .groupBy("part").agg((F.sum(F.col("w") * F.col("v")) / F.sqrt(F.sum(F.col("w") * F.col("w")))).alias("score"))
               .filter(F.col("score") >= similarity))
     licence = F.array(*(F.lit(name) for name, _ in NOTICES))[F.col("part.notice")]
-    found = checkpointed(texts.select("_near", F.explode("_near").alias("part")).join(scores, "part")
-                         .groupBy("_near").agg(F.max(F.struct("score", licence.alias("licence"))).alias("_found")))
-    return own.join(found, "_near", "left").drop("_near")
+    found = (texts.select("_near", F.explode("_near").alias("part")).join(scores, "part")
+             .groupBy("_near").agg(F.max(F.struct("score", licence.alias("licence"))).alias("_found")))
+    of_text = checkpointed(near.join(found, "_near").select("_text", "_found"))
+    return files.withColumn("_text", digest).join(of_text, "_text", "left").drop("_text")
 
 
 def folder_of(path: Column) -> Column:
@@ -142,12 +155,16 @@ def scan(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     Other columns stay, but those three are replaced. ``origin_folder`` names
     the folder whose licence file a file inherits from. A null text has no
     notice; a null path inherits nothing. If a folder has several licence
-    files, the one nearest to its notice counts, ties by name.
+    files, the one nearest to its notice counts, ties by name. If none of them
+    is recognised, the files below have the licence ``unknown`` with score 0,
+    whatever folders further up hold. Texts may have any length; repeated rows
+    each get their result.
     """
     found = F.col("_found")
     own = best_notices(files.drop("licence", "score", "origin", "origin_folder"), similarity).withColumn("_folder", folder_of(F.col("path")))
     folders = checkpointed(own.groupBy("_folder").agg(F.max(F.when(
-        F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE), found)).alias("held")).filter("_folder is not null"))
+        F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE),
+        F.coalesce(found, F.struct(F.lit(0.0).alias("score"), F.lit(UNKNOWN).alias("licence"))))).alias("held")).filter("_folder is not null"))
     parts = F.split("_folder", "/")
     above = folders.select("_folder", F.explode(F.transform(
         F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))).alias("above")).distinct()

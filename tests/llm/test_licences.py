@@ -30,6 +30,21 @@ def test_notices_and_nearest_folders(spark):
         assert r.licence is None or r.score >= licences.SIMILARITY
 
 
+def test_versions_are_told_apart_and_unknown_licences_end_the_inheritance(spark):
+    files = {
+        "LICENSE": ("Released under the MIT License.", "MIT"), "a.txt": ("plain words", "MIT"),
+        "x/a.txt": ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        "x/b.txt": ("GNU General Public License, version 3", "GPL-3.0"), "x/c.txt": ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        "x/d.txt": ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"), "x/e.txt": ("GNU Lesser General Public License, version 3", "LGPL-3.0"),
+        "x/f.txt": ("This work is licensed under the GNU General Public License, version 1.", "MIT"),
+        "own/LICENSE": ("All of this belongs to nobody else.", "unknown"), "own/deep/a.txt": (None, "unknown"),
+        "own/deep/er/COPYING": ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"), "own/deep/er/a.txt": ("", "Apache-2.0"),
+    }
+    rows = [(p, t) for p, (t, _) in files.items()] + [(f"z/{i}", f"other text number {i}") for i in range(300)]
+    found = {r.path: r.licence for r in licences.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {p: found[p] for p in files} == {p: name for p, (_, name) in files.items()}
+
+
 def test_other_words_around_a_notice_do_not_hide_it(spark):
     # Made-up copyright lines.
     texts = {
