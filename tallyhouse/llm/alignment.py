@@ -30,10 +30,12 @@ from tallyhouse.llm import pieces, spaces, words
 from tallyhouse.workspace import new_run_dir
 
 # Distinct parts of texts that a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 # At most this many pairs are broadcast: those on at least this share of all rows.
 FREQUENT = 1 << 17
 
+LEAD = " a"
+
 ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<pair: long, times: int>>"
 
 
@@ -58,7 +60,7 @@ def exact_ends(begin: np.ndarray, end: np.ndarray, size: np.ndarray) -> np.ndarr
 
 
 class Aligner:
-    """Both vocabularies, and the groups that their tokens form over texts that begin with a space."""
+    """Both vocabularies, and the groups that their tokens form."""
 
     def __init__(self, byte_model: str, piece_model: str) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -74,8 +76,18 @@ class Aligner:
         self.bytes_b = pieces.surfaces(piece_model)[0]
         self.size_a = pc.binary_length(self.bytes_a).to_numpy().astype(np.int64)
         self.size_b = pc.binary_length(self.bytes_b).to_numpy().astype(np.int64)
+        self.memory = spaces.Memory(REMEMBERED)
+        self.known: list = []
         self.digits = pa.array([str(i) for i in range(max(size, len(self.bytes_b)))])
 
+    def align_parts(self, parts: pa.BinaryArray) -> list:
+        """``align`` for each part; parts met before are looked up."""
+        numbers, new, forgot = self.memory.number(parts)
+        if forgot:
+            self.known = []
+        self.known += self.align(new)
+        return [self.known[n] for n in numbers.tolist()]
+
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and ends in bytes by A and by B of a text that begins with a space; None if their bytes aren't those of the text."""
         raw = np.frombuffer(text.encode(), np.uint8)
@@ -96,20 +108,30 @@ class Aligner:
         return (ids_a, exact_ends(at[spans[:, 0]], at[spans[:, 1]], self.size_a[ids_a]),
                 ids_b, exact_ends(begin, end, self.size_b[ids_b]))
 
+    def led_tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+        """``tokens`` of a part of a text, encoded behind ``LEAD``."""
+        got = self.tokens(LEAD + text)
+        if got is None:
+            return None
+        ids_a, ends_a, ids_b, ends_b = got
+        a, b = ends_a > len(LEAD), ends_b > len(LEAD)
+        return ids_a[a], ends_a[a] - len(LEAD), ids_b[b], ends_b[b] - len(LEAD)
+
     def align(self, parts: list[bytes]) -> list[tuple[int, int, int, int, str, np.ndarray] | None]:
         """For each part: tokens by A and B, groups, links, the groups as text, and every link's pair of ids; None as in ``tokens``.
 
-        Parts that end in a character which is surely no white space are encoded in a row, the others one by one.
+        Parts that end in a letter, a digit or an ASCII sign are encoded in a row, the others one by one. Each
+        such text is led by ``LEAD``, which no token joins with what follows, as parts needn't begin with a space.
         """
         texts = [p.decode() for p in parts]
-        joint = [i for i, t in enumerate(texts) if len(t) > 1 and t[-1] > " " and t[-1] < "\x7f" and pieces.SPACE not in t]
+        joint = [i for i, t in enumerate(texts) if ("!" <= t[-1] <= "~" or t[-1].isalnum()) and pieces.SPACE not in t]
         order, runs = [], []
-        got = self.tokens("".join(texts[i] for i in joint)) if joint else None
+        got = self.led_tokens("".join(texts[i] for i in joint)) if joint else None
         if got:
             order, runs = list(joint), [(got, sum(len(parts[i]) for i in joint))]
         out: list = [None] * len(parts)
         for i in sorted(set(range(len(parts))) - set(order)):
-            got = self.tokens(texts[i])
+            got = self.led_tokens(texts[i])
             if got:
                 order.append(i)
                 runs.append((got, len(parts[i])))
@@ -160,29 +182,24 @@ def align(docs: DataFrame, byte_model: str | None = None, piece_model: str | Non
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(byte_model or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), piece_model or pieces.default_model())
-        memory = spaces.Memory(REMEMBERED)
-        known: list = []
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for piece in words.chunks(batch):
+            for piece in words.chunks(batch, limit=pieces.SLICE):
                 parts, first = spaces.cut(piece.column("text"))
-                numbers, new, forgot = memory.number(parts)
-                if forgot:
-                    known = []
-                known += own.align(new)
+                known = own.align_parts(parts)
                 empty = pc.equal(pc.fill_null(piece.column("text"), ""), "").to_pylist()
-                columns: list[list] = [[] for _ in range(6)]
+                columns: list[list] = [[] for _ in range(5)]
                 links, offsets = [], [0]
                 for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), strict=True)):
-                    found = [known[n] for n in numbers[a:b].tolist()]
+                    found = known[a:b]
                     if empty[i] or any(f is None for f in found):
                         found = []
-                    for k in range(4):
-                        columns[k].append(sum(f[k] for f in found))
-                    columns[4].append(";".join([f[4] for f in found]))
+                    *sizes, texts, pairs = zip(*found) if found else [()] * 6
+                    for column, values in zip(columns, sizes):
+                        column.append(sum(values))
+                    columns[4].append(";".join(texts))
                     if found:
-                        pair, times = np.unique(np.concatenate([f[5] for f in found]), return_counts=True)
-                        links.append((pair, times))
+                        links.append(np.unique(np.concatenate(pairs), return_counts=True))
                     offsets.append(offsets[-1] + (len(links[-1][0]) if found else 0))
                 pair = np.concatenate([p for p, _ in links]) if links else np.zeros(0, np.int64)
                 times = np.concatenate([t for _, t in links]) if links else np.zeros(0, np.int64)

@@ -28,6 +28,8 @@ from tallyhouse.llm import spaces, words
 SPACE = "▁"
 # Distinct parts of texts and pairs of tokens that a worker remembers.
 REMEMBERED = 400_000
+# Bytes of text handled at a time; fewer parts are looked up in larger slices.
+SLICE = 1_000_000
 
 
 def default_model() -> str:
@@ -71,9 +73,9 @@ class Encoder:
         runs = {p for p in usual if len(p) > 1 and not p.strip(SPACE)}
         ranks = {p: score for p, (score, _) in usual.items() if len(p) > 1}
         others = {p: r for p, r in ranks.items() if p not in runs}
-        if len(set(others.values())) < len(others) or any(SPACE * 2 in p for p in others) or (
+        if len(set(others.values())) < len(others) or any(SPACE * 2 in p or "\n" in p for p in others) or (
                 runs and others and min(ranks[p] for p in runs) <= max(others.values())):
-            raise ValueError(f"{model_file} joins runs of spaces together with other text")
+            raise ValueError(f"{model_file} joins line feeds or runs of spaces together with other text")
         longest = max(map(len, runs), default=1)
         self.run = [[usual[p][1] for p in merge([SPACE] * n, {p: ranks[p] for p in runs})[0]] for n in range(2 * longest + 1)]
         self.longest_run = longest
@@ -94,6 +96,8 @@ class Encoder:
         self.characters = frozenset(t for t in texts if len(t) == 1)
         self.space_id = usual[SPACE][1]
         self.apart: dict[tuple[int, int], bool] = {}
+        self.memory = spaces.Memory(REMEMBERED)
+        self.known: list[list[int]] = []
         self.matches = ahocorasick.Automaton()
         for n, t in enumerate(texts):
             self.matches.add_word(t, n)
@@ -158,6 +162,14 @@ class Encoder:
             joined += run
         return joined
 
+    def encode_parts(self, parts: pa.BinaryArray) -> list[list[int]]:
+        """Ids of each part; parts met before are looked up."""
+        numbers, new, forgot = self.memory.number(parts)
+        if forgot:
+            self.known = []
+        self.known += [self.encode(p.decode()) for p in new]
+        return [self.known[n] for n in numbers.tolist()]
+
     def encode(self, text: str) -> list[int]:
         """Ids of ``text``, without the space that the library puts before whole texts."""
         if len(self.apart) > REMEMBERED:
@@ -188,21 +200,16 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model_file or default_model())
-        memory = spaces.Memory(REMEMBERED)
-        known: list[list[int]] = []
         for batch in batches:
-            for piece in words.chunks(batch):
+            for piece in words.chunks(batch, limit=SLICE):
                 parts, first = spaces.cut(piece.column("text"))
-                numbers, new, forgot = memory.number(parts)
-                if forgot:
-                    known = []
-                known += [own.encode(p.decode()) for p in new]
+                found = own.encode_parts(parts)
                 empty = np.asarray(piece.column("text").fill_null("").to_numpy(zero_copy_only=False) == "")
                 ids, offsets = [], [0]
                 for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
                     if not empty[i]:
-                        for n in numbers[a:b].tolist():
-                            ids += known[n]
+                        for part in found[a:b]:
+                            ids += part
                     offsets.append(len(ids))
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), lists], names=["doc_id", "ids"])

@@ -1,8 +1,8 @@
-"""Texts cut before spaces, so that tokenizers meet each distinct part only once.
+"""Texts cut before spaces and line feeds, so that tokenizers meet each distinct part only once.
 
-Neither byte-level nor sentencepiece vocabularies hold a token with a space
-after another character, so a text's tokens are those of its parts in a row.
-Natural text repeats few distinct parts many times.
+Neither byte-level nor sentencepiece vocabularies hold a token with a space or
+a line feed after another character, so a text's tokens are those of its parts
+in a row. Natural text repeats few distinct parts many times.
 """
 
 from __future__ import annotations
@@ -21,9 +21,10 @@ def cut(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """The parts of every text with a space put before it, and where each text's parts begin.
 
     A part begins at the start of a text, and at each space that follows a
-    character which is surely no white space. Characters that share their
-    first byte with some white space (U+0080 to U+00BF, U+1000 to U+3FFF)
-    don't count, nor does a space at the very end. A null text is one space.
+    character which is surely no white space, or line feed between two of them.
+    Characters that share their first byte with some white space (U+0080 to
+    U+00BF, U+1000 to U+3FFF) don't count, nor does a space at the very end. A
+    null text is one space.
     """
     texts = pc.binary_join_element_wise(pa.scalar(b"", pa.binary()), pc.fill_null(texts.cast(pa.binary()), b""), b" ")
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
@@ -32,6 +33,7 @@ def cut(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     lead = np.maximum.accumulate(np.where((raw & 0xC0) != 0x80, np.arange(len(raw)), 0))
     begins = np.zeros(len(raw) + 1, bool)
     begins[1:-1] = (raw[1:] == 0x20) & _LETTER[raw[lead[:-1]]]
+    begins[1:-2] |= (raw[1:-1] == 0x0A) & _LETTER[raw[lead[:-2]]] & _LETTER[raw[2:]]
     begins[first[1:] - 1] = False
     begins[first] = True
     at = np.flatnonzero(begins)

@@ -90,17 +90,17 @@ def split(texts: list[str | None]) -> Words:
     return Words(data, offset, start, end, hashes, np.searchsorted(start, offset))
 
 
-def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices of about ``CHUNK_BYTES`` of text, so that memory stays bounded."""
-    return slices(batch, pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
+def chunks(batch: pa.RecordBatch, column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of about ``limit`` bytes of text, so that memory stays bounded."""
+    return slices(batch, pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), limit)
 
 
-def slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices of about ``CHUNK_BYTES``, for rows of these sizes."""
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of about ``limit`` bytes, for rows of these sizes."""
     ends = np.cumsum(sizes.astype(np.int64) + 1)
     begin = 0
     while begin < len(ends):
         before = ends[begin - 1] if begin else 0
-        stop = max(begin + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, side="right")))
+        stop = max(begin + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(begin, stop - begin)
         begin = stop
