@@ -30,7 +30,7 @@ from tallyhouse.llm import pieces, spaces, words
 from tallyhouse.workspace import new_run_dir
 
 # Distinct parts of texts that a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 # At most this many pairs are broadcast: those on at least this share of all rows.
 FREQUENT = 1 << 17
 
@@ -98,9 +98,8 @@ class Aligner:
         # B puts the first space before the text itself, and counts the bytes behind it.
         found = self.b.encode(text[1:], return_type="proto").pieces
         ids_b = np.fromiter((p.id for p in found), np.int64, len(found))
-        begin = np.fromiter((p.begin for p in found), np.int64, len(found)) + 1
         end = np.fromiter((p.end for p in found), np.int64, len(found)) + 1
-        begin[:1] = 0
+        begin = np.concatenate([[0], end[:-1]])
         for table, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b)):
             taken = table.take(pa.array(ids))
             if not len(ids) or taken.buffers()[2].to_pybytes() != raw.tobytes():
@@ -120,11 +119,11 @@ class Aligner:
     def align(self, parts: list[bytes]) -> list[tuple[int, int, int, int, str, np.ndarray] | None]:
         """For each part: tokens by A and B, groups, links, the groups as text, and every link's pair of ids; None as in ``tokens``.
 
-        Parts that end in a letter, a digit or an ASCII sign are encoded in a row, the others one by one. Each
+        Parts from a space or line feed to a letter, a digit or an ASCII sign are encoded in a row, the others one by one. Each
         such text is led by ``LEAD``, which no token joins with what follows, as parts needn't begin with a space.
         """
         texts = [p.decode() for p in parts]
-        joint = [i for i, t in enumerate(texts) if ("!" <= t[-1] <= "~" or t[-1].isalnum()) and pieces.SPACE not in t]
+        joint = [i for i, t in enumerate(texts) if t[0] in " \n" and ("!" <= t[-1] <= "~" or t[-1].isalnum()) and pieces.SPACE not in t]
         order, runs = [], []
         got = self.led_tokens("".join(texts[i] for i in joint)) if joint else None
         if got:

@@ -13,6 +13,7 @@ first, never shows a pair that would have been joined earlier.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -73,9 +74,9 @@ class Encoder:
         runs = {p for p in usual if len(p) > 1 and not p.strip(SPACE)}
         ranks = {p: score for p, (score, _) in usual.items() if len(p) > 1}
         others = {p: r for p, r in ranks.items() if p not in runs}
-        if len(set(others.values())) < len(others) or any(SPACE * 2 in p or "\n" in p for p in others) or (
+        if len(set(others.values())) < len(others) or any(re.search(f"{SPACE}{SPACE}|\n|[A-Za-zÀ-ÿ][.,]", p) for p in others) or (
                 runs and others and min(ranks[p] for p in runs) <= max(others.values())):
-            raise ValueError(f"{model_file} joins line feeds or runs of spaces together with other text")
+            raise ValueError(f"{model_file} joins spaces, line feeds, full stops or commas with text before them")
         longest = max(map(len, runs), default=1)
         self.run = [[usual[p][1] for p in merge([SPACE] * n, {p: ranks[p] for p in runs})[0]] for n in range(2 * longest + 1)]
         self.longest_run = longest

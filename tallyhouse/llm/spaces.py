@@ -1,8 +1,8 @@
-"""Texts cut before spaces and line feeds, so that tokenizers meet each distinct part only once.
+"""Texts cut before spaces, line feeds, full stops and commas, so that tokenizers meet each distinct part only once.
 
 Neither byte-level nor sentencepiece vocabularies hold a token with a space or
-a line feed after another character, so a text's tokens are those of its parts
-in a row. Natural text repeats few distinct parts many times.
+a line feed after another character, or a full stop or comma after a letter, so
+a text's tokens are those of its parts in a row. Natural text repeats few distinct parts many times.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ _LETTER = np.zeros(256, bool)
 _LETTER[0x21:0x7F] = True
 _LETTER[0xC3:0xF5] = True
 _LETTER[0xE1:0xE4] = False
+_LATIN = np.zeros(256, bool)
+_LATIN[0x41:0x5B] = _LATIN[0x61:0x7B] = True
 
 
 def cut(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -24,7 +26,8 @@ def cut(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     character which is surely no white space, or line feed between two of them.
     Characters that share their first byte with some white space (U+0080 to
     U+00BF, U+1000 to U+3FFF) don't count, nor does a space at the very end. A
-    null text is one space.
+    part also begins at a full stop or comma behind a Latin letter. A null text
+    is one space.
     """
     texts = pc.binary_join_element_wise(pa.scalar(b"", pa.binary()), pc.fill_null(texts.cast(pa.binary()), b""), b" ")
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
@@ -34,6 +37,9 @@ def cut(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     begins = np.zeros(len(raw) + 1, bool)
     begins[1:-1] = (raw[1:] == 0x20) & _LETTER[raw[lead[:-1]]]
     begins[1:-2] |= (raw[1:-1] == 0x0A) & _LETTER[raw[lead[:-2]]] & _LETTER[raw[2:]]
+    letter = _LATIN[raw]
+    letter[1:] |= (raw[:-1] == 0xC3) & (raw[1:] != 0x97) & (raw[1:] != 0xB7)  # À to ÿ without × and ÷
+    begins[1:-1] |= ((raw[1:] == 0x2E) | (raw[1:] == 0x2C)) & letter[:-1]
     begins[first[1:] - 1] = False
     begins[first] = True
     at = np.flatnonzero(begins)

@@ -13,7 +13,7 @@ from tallyhouse.llm import alignment, pieces
 SCHEMA = "doc_id long, text string, links string, row int"
 # Made-up texts with what tokenizers treat specially.
 ODD = [None, "", " ", "   ", "a", "a ", " a", "a  b\n\n  c \n", "It's 12345 o'clock", "中文字 漢 😀😀 x😀", "ꙮ ꙮꙮ", "a▁b", "é è　 ü", "<|endoftext|> <s>",
-       "\x00\x07 x", "\n", "x\n", "　", " " * 300, "=" * 500, "ééé" * 200, "and the and the"]
+       "\x00\x07 x", "\n", "x\n", "　", " " * 300, "=" * 500, "ééé" * 200, "and the and the", "e.g. x.y,z ×. ÷, é. É,a ².,3.5 a.,b\n.c"]
 
 
 def _bytes_of_a(tokenizer):
