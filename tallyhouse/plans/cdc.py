@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import (
-    MergeOutcome, latest_per_key, merge_changes, merge_message, summarize_counts, table_changes,
+    DELETE, INSERT, MergeOutcome, latest_per_key, merge_changes, merge_message, summarize_counts,
 )
 from tallyhouse.operators.versioned import BucketedVersionedTable
 from tallyhouse.sources.schemas import ENTITY_KEYS, ENTITY_TABLES, RAW_SCHEMAS
@@ -243,31 +243,26 @@ def landing_replayed_rows(feeds: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def affected_rows(df: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key has a winning change, plus rows with a NULL key part."""
-    wk = winners.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).filter(~feed_key_null_cols(keys, "_k_")).distinct()
-    matched = df.join(wk, [df[k] == wk[f"_k_{k}"] for k in keys], "left_semi")
-    return matched.unionByName(df.filter(feed_key_null_cols(keys)))
-
-
-def feed_key_null_cols(keys: list[str], prefix: str = "") -> F.Column:
-    cond = F.col(prefix + keys[0]).isNull()
-    for k in keys[1:]:
-        cond = cond | F.col(prefix + k).isNull()
-    return cond
-
-
 def merge_change_log(entity: str, target: DataFrame, feed: DataFrame) -> DataFrame:
     """The effect of merging ``feed`` into ``target`` as DELETE and INSERT rows.
 
-    Only rows whose key has a winner (or is NULL) can differ, so the bag
-    difference is taken over those rows alone.
+    Every row that a change replaces or removes counts -1, every row it writes
+    +1. What is left per distinct row is the difference of the two tables, so
+    both inputs are read once and rows that keep their values cancel out.
     """
-    keys = ENTITY_KEYS[entity]
-    outcome = merge_entity(entity, target, feed)
-    before = affected_rows(target, outcome.winners, keys)
-    after = affected_rows(outcome.merged, outcome.winners, keys)
-    return table_changes(before, after)
+    keys, cols = ENTITY_KEYS[entity], target.columns
+    changes = feed if DELETES[entity] else feed.filter(F.col("action") == INSERT)
+    won = latest_per_key(changes, keys)
+    new = F.struct(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in cols])
+    winners = won.select(*[F.col(k).alias(f"_{k}") for k in keys], new.alias("_new"), F.col("action").alias("_action"))
+    old = target.select(*keys, F.struct(*cols).alias("_old"))
+    joined = old.join(winners, [old[k] == winners[f"_{k}"] for k in keys], "right")
+    counted = joined.select(F.explode(F.array(
+        F.struct(F.col("_old").alias("row"), F.when(F.col("_old").isNotNull(), -1).otherwise(0).alias("n")),
+        F.struct(F.col("_new").alias("row"), F.when(F.col("_action") == INSERT, 1).otherwise(0).alias("n")))).alias("c")).filter("c.n <> 0")
+    left = counted.groupBy("c.row").agg(F.sum("c.n").alias("n")).filter("n <> 0")
+    return left.select("row", F.when(F.col("n") < 0, DELETE).otherwise(INSERT).alias("action"),
+                       F.explode(F.sequence(F.lit(1), F.abs("n")))).select("row.*", "action")
 
 
 LABEL = "manual_test_batch_"

@@ -66,6 +66,11 @@ def save_table(df: DataFrame, name: str, namespace: str = ANALYTICS) -> DataFram
         kind = spark.catalog.getTable(full).tableType
         if kind not in ("EXTERNAL", "TEMPORARY", "VIEW"):
             raise ValueError(f"{full} is a {kind.lower()} table; it is not replaced")
+        if spark.table(full).schema == spark.read.parquet(location).schema:
+            # One step, so other sessions can read the table all the time.
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(full)
+            return spark.table(full)
         spark.sql(f"DROP TABLE {full}")
     spark.catalog.createTable(full, path=location, source="parquet")
     return spark.table(full)

@@ -70,3 +70,20 @@ def test_relationships_read_the_lines_once_for_all_keys(spark):
     scans = [part.split("\n")[0] for part in plan.split("FileScan parquet")[1:] if "raw_lineitem" in part.split("\n")[0]]
     # The second scan lists the codes of the fulfilment dimension.
     assert len(scans) == 2
+
+
+def test_the_change_log_reads_each_table_once(spark, sf0001):
+    from tallyhouse.plans.cdc import customer_change_log_job
+
+    plan = customer_change_log_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # An adaptive plan may be printed before and after a change.
+    assert plan.split("Initial Plan")[0].count("FileScan parquet") == 2
+
+
+def test_a_rebuilt_table_is_replaced_in_one_step(spark):
+    from tallyhouse.workspace import save_table
+
+    first = save_table(spark.range(3), "rebuilt_numbers")
+    second = save_table(spark.range(5), "rebuilt_numbers")
+    assert (first.count(), second.count(), spark.table("analytics.rebuilt_numbers").count()) == (3, 5, 5)
+    assert save_table(spark.range(2).selectExpr("id", "'x' as t"), "rebuilt_numbers").columns == ["id", "t"]
