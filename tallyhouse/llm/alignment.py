@@ -30,7 +30,7 @@ from tallyhouse.llm import pieces, spaces, words
 from tallyhouse.workspace import new_run_dir
 
 # Distinct parts of texts that a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 # At most this many pairs are broadcast: those on at least this share of all rows.
 FREQUENT = 1 << 17
 
