@@ -9,16 +9,18 @@ verified with the exact weighted Jaccard similarity of the two whole texts.
 
 Rarity is counted over all documents in a table of fixed size, by hashed
 shingle, so what tasks and the driver hold does not grow with the corpus.
-Exact copies are reduced to one text before any comparison. Within a group of
-candidates, texts are compared with one pivot each round, and only where a
-group still falls apart into several classes does another round follow, so
-large groups are never expanded into all their pairs.
+Exact copies are reduced to one text before any comparison. Each group of
+candidates is compared with its most common text, the likely original. Groups
+that still fall apart into several classes, such as pages on one template, are
+then searched by their rarest shingles: two texts that are similar enough
+must share one of those, so no link inside a group is lost, and large groups
+are not expanded into all their pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -162,6 +164,35 @@ def prints_seen(idf: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return 2 - idf[_entry(prints)].astype(np.float64)
 
 
+def rare_shingles(bodies: DataFrame, idf: np.ndarray, similarity: float = SIMILARITY, size: int = SHINGLE) -> DataFrame:
+    """Per text of ``bodies`` (doc_id, text) the rarest shingles that any text similar to it must partly share.
+
+    Shingles are ordered from rare to common among ``bodies``. If two texts
+    reach ``similarity``, the first shingle that both have lies within the
+    first ``1 - similarity`` of the heavier text's weight, and, in the lighter
+    one, already within ``(1 - similarity) / (1 + similarity)``; the latter
+    shingles are marked ``early``. ``mass`` is the text's whole weight.
+    """
+    order = rarity(bodies, size)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in words.chunks(batch):
+                owner, prints, often = shingles(piece.column("text").to_pylist(), size)
+                by_rarity = np.lexsort((prints, -order[_entry(prints)], owner))
+                owner, prints = owner[by_rarity], prints[by_rarity]
+                weights = weight(often[by_rarity], idf, prints).astype(np.float64)
+                mass = np.bincount(owner, weights, len(piece))
+                before = np.cumsum(weights) - weights - (np.cumsum(mass) - mass)[owner]
+                share = before / mass[owner] - 1e-6
+                keep = share <= 1 - similarity
+                yield pa.RecordBatch.from_pydict({
+                    "key": prints[keep].view(np.int64), "id": piece.column("doc_id").take(pa.array(owner[keep])),
+                    "mass": mass[owner[keep]], "early": pa.array(share[keep] <= (1 - similarity) / (1 + similarity))})
+
+    return bodies.select("doc_id", "text").mapInArrow(pick, "key long, id long, mass double, early boolean")
+
+
 def similar(pairs: DataFrame, idf: np.ndarray, similarity: float = SIMILARITY, size: int = SHINGLE) -> DataFrame:
     """Of ``pairs`` (a, b, text_a, text_b) those whose weighted Jaccard similarity is at least ``similarity``."""
     def profiles(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -190,6 +221,53 @@ def similar(pairs: DataFrame, idf: np.ndarray, similarity: float = SIMILARITY, s
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def _classed(members: DataFrame, found: DataFrame) -> DataFrame:
+    return members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _split(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The keys whose members (key, id) are not all of one class yet."""
+    return (_classed(members, found).groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            .filter("low < high").select("key"))
+
+
+def _link_by_rare_shingles(rare: DataFrame, links: DataFrame, found: DataFrame, compare: Callable[[DataFrame], DataFrame],
+                           similarity: float) -> DataFrame:
+    """Classes (id, component) after all texts that share a rare shingle, and are of different classes, were compared.
+
+    Each round compares the texts of a shingle with some of those that have
+    it early. Their number grows eightfold by round, so that rounds stay few,
+    while most groups have become one class before many are needed.
+    """
+    rare = checkpointed(rare)
+    rare = checkpointed(rare.join(_split(rare, found), "key"))
+    waiting = rare.filter("early").select("key", "id", "mass")
+    compared = None
+    slots = 1
+    while True:
+        open_keys = checkpointed(_split(rare, found))
+        slot = F.pmod(F.xxhash64("id", F.lit(slots)), F.lit(slots))
+        pivots = checkpointed(waiting.join(open_keys, "key").groupBy("key", slot.alias("slot")).agg(F.max(F.struct("id", "mass")).alias("pivot"))
+                              .select("key", F.col("pivot.id").alias("b"), F.col("pivot.mass").alias("mass_b")))
+        if pivots.isEmpty():
+            return found
+        own = found.select(F.col("id").alias("b"), F.col("component").alias("component_b"))
+        pairs = (_classed(rare, found).join(pivots.join(own, "b", "left"), "key")
+                 .filter(F.col("component") != F.coalesce("component_b", "b"))
+                 .filter((F.col("mass") >= F.col("mass_b") * (1 - 1e-6)) & (F.col("mass_b") >= F.col("mass") * (similarity - 1e-6)))
+                 .select(F.col("id").alias("a"), "b").distinct())
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = checkpointed(pairs)
+        compared = pairs if compared is None else compared.union(pairs)
+        new = compare(pairs)
+        if not new.isEmpty():
+            links = links.union(new)
+            found = checkpointed(components(links))
+        waiting = checkpointed(waiting.join(pivots.select("key", F.col("b").alias("id")), ["key", "id"], "left_anti"))
+        slots *= 8
+
+
 def classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE) -> DataFrame:
     """Per row of ``docs`` (doc_id, text) its class: the smallest id among the texts linked to it.
 
@@ -198,10 +276,6 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE
     Texts without words (null, empty, white space) form no links: each is its
     own class. Rows without an id get a null class unless their text links
     them to one that has an id. Other columns are ignored.
-
-    Every group of candidates is compared with its most common text, the
-    likely original; groups that then still hold several classes are compared
-    with a further text, until a round links nothing new.
     """
     idf = rarity(docs, size)
     signed = checkpointed(signatures(docs, idf, size))
@@ -218,29 +292,17 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE
         .filter(F.unhex(F.md5(F.col("text").cast("binary"))) == F.col("digest"))
         .groupBy("doc_id").agg(F.min("text").alias("text")))
 
-    linked = members.sparkSession.createDataFrame([], "a long, b long")
-    found = members.sparkSession.createDataFrame([], "id long, component long")
-    waiting = members
-    rounds = 0
-    while True:
-        rounds += 1
-        now = (members.join(found, "id", "left")
-               .select("key", "id", "common", F.coalesce("component", "id").alias("component")))
-        split = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-        pivot = (waiting.join(split, "key").groupBy("key").agg(F.max(F.struct("common", -F.col("id"))).alias("top"))
-                 .select("key", (-F.col("top.col2")).alias("pivot")))
-        pivot = checkpointed(pivot.join(found.select(F.col("id").alias("pivot"), F.col("component").alias("own")), "pivot", "left")
-                             .select("key", "pivot", F.coalesce("own", "pivot").alias("own")))
-        pairs = (now.join(pivot, "key").filter("component <> own")
-                 .select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
+    def compare(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-        links = checkpointed(similar(both, idf, similarity, size))
-        if links.isEmpty() and rounds > 1:
-            break
-        linked = checkpointed(linked.union(links))
-        found = checkpointed(components(linked))
-        waiting = checkpointed(waiting.join(pivot, (waiting["key"] == pivot["key"]) & (waiting["id"] == pivot["pivot"]), "left_anti"))
+        return checkpointed(similar(both, idf, similarity, size))
+
+    pivot = members.groupBy("key").agg(F.max(F.struct("common", -F.col("id"))).alias("top")).select("key", (-F.col("top.col2")).alias("b"))
+    links = compare(members.join(pivot, "key").filter("id <> b").select(F.col("id").alias("a"), "b").distinct())
+    found = checkpointed(components(links))
+    apart = members.join(_split(members, found), "key").select(F.col("id").alias("doc_id")).distinct()
+    rare = rare_shingles(checkpointed(bodies.join(apart, "doc_id")), idf, similarity, size)
+    found = _link_by_rare_shingles(rare, links, found, compare, similarity)
 
     of_text = texts.join(found, texts["doc_id"] == found["id"], "left").select("digest", F.coalesce("component", "doc_id").alias("class_id"))
     return signed.join(of_text, "digest", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -96,3 +96,17 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert found[1] == [1, 1] and found[3] == [1] and found[4] == [4, 4]
     assert sorted(found[None], key=str) == [1, None]
     assert near.classes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_pairs_among_many_pages_on_one_template_are_found(spark):
+    rng = np.random.default_rng(12)
+    made = lambda n: [f"w{k}" for k in rng.integers(0, 50_000, n)]
+    texts = []
+    for share in (0.6, 0.86):
+        template = made(int(300 * share))
+        for _ in range(300):
+            page = template + made(300 - len(template))
+            texts += [" ".join(page), " ".join([*page[:-1], "edited"])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.class_id for r in near.classes(frame).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
