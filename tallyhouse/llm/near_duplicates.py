@@ -236,18 +236,17 @@ def _link_by_rare_shingles(rare: DataFrame, links: DataFrame, found: DataFrame,
     """Classes (id, component) after all texts that share a rare shingle, and are of different classes, were compared.
 
     Each round compares the texts of a shingle with some of those that have
-    it early. Their number grows eightfold by round, so that rounds stay few,
-    while most groups have become one class before many are needed.
+    it early: at most 8 at first, and 64 times as many by each further round.
+    So rounds stay few, and most groups are of one class before many are needed.
     """
     rare = checkpointed(rare)
-    rare = checkpointed(rare.join(_split(rare, found), "key"))
     waiting = rare.filter("early").select("key", "id", "mass")
     compared = None
-    slots = 1
+    slots = 8
     while True:
-        open_keys = checkpointed(_split(rare, found))
+        waiting = checkpointed(waiting.join(_split(rare, found), "key"))
         slot = F.pmod(F.xxhash64("id", F.lit(slots)), F.lit(slots))
-        pivots = checkpointed(waiting.join(open_keys, "key").groupBy("key", slot.alias("slot")).agg(F.max(F.struct("id", "mass")).alias("pivot"))
+        pivots = checkpointed(waiting.groupBy("key", slot.alias("slot")).agg(F.max(F.struct("id", "mass")).alias("pivot"))
                               .select("key", F.col("pivot.id").alias("b"), F.col("pivot.mass").alias("mass_b")))
         if pivots.isEmpty():
             return found
@@ -264,8 +263,8 @@ def _link_by_rare_shingles(rare: DataFrame, links: DataFrame, found: DataFrame,
         if not new.isEmpty():
             links = links.union(new)
             found = checkpointed(components(links))
-        waiting = checkpointed(waiting.join(pivots.select("key", F.col("b").alias("id")), ["key", "id"], "left_anti"))
-        slots *= 8
+        waiting = waiting.join(pivots.select("key", F.col("b").alias("id")), ["key", "id"], "left_anti")
+        slots *= 64
 
 
 def classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE) -> DataFrame:
