@@ -171,7 +171,8 @@ def rare_shingles(bodies: DataFrame, idf: np.ndarray, similarity: float = SIMILA
     reach ``similarity``, the first shingle that both have lies within the
     first ``1 - similarity`` of the heavier text's weight, and, in the lighter
     one, already within ``(1 - similarity) / (1 + similarity)``; the latter
-    shingles are marked ``early``. ``mass`` is the text's whole weight.
+    shingles are marked ``early``. ``mass`` is the text's whole weight, and
+    ``rest`` the weight from this shingle on.
     """
     order = rarity(bodies, size)
 
@@ -188,9 +189,9 @@ def rare_shingles(bodies: DataFrame, idf: np.ndarray, similarity: float = SIMILA
                 keep = share <= 1 - similarity
                 yield pa.RecordBatch.from_pydict({
                     "key": prints[keep].view(np.int64), "id": piece.column("doc_id").take(pa.array(owner[keep])),
-                    "mass": mass[owner[keep]], "early": pa.array(share[keep] <= (1 - similarity) / (1 + similarity))})
+                    "mass": mass[owner[keep]], "rest": (mass[owner] - before)[keep], "early": pa.array(share[keep] <= (1 - similarity) / (1 + similarity))})
 
-    return bodies.select("doc_id", "text").mapInArrow(pick, "key long, id long, mass double, early boolean")
+    return bodies.select("doc_id", "text").mapInArrow(pick, "key long, id long, mass double, rest double, early boolean")
 
 
 def similar(pairs: DataFrame, idf: np.ndarray, similarity: float = SIMILARITY, size: int = SHINGLE) -> DataFrame:
@@ -240,20 +241,22 @@ def _link_by_rare_shingles(rare: DataFrame, links: DataFrame, found: DataFrame,
     So rounds stay few, and most groups are of one class before many are needed.
     """
     rare = checkpointed(rare)
-    waiting = rare.filter("early").select("key", "id", "mass")
+    # From the first shingle that two texts share, they cannot share more than what is left of either.
+    most = F.least("rest", "rest_b")
+    waiting = rare.filter("early").select("key", "id", "mass", "rest")
     compared = None
     slots = 8
     while True:
         waiting = checkpointed(waiting.join(_split(rare, found), "key"))
         slot = F.pmod(F.xxhash64("id", F.lit(slots)), F.lit(slots))
-        pivots = checkpointed(waiting.groupBy("key", slot.alias("slot")).agg(F.max(F.struct("id", "mass")).alias("pivot"))
-                              .select("key", F.col("pivot.id").alias("b"), F.col("pivot.mass").alias("mass_b")))
+        pivots = checkpointed(waiting.groupBy("key", slot.alias("slot")).agg(F.max(F.struct("id", "mass", "rest")).alias("pivot"))
+                              .select("key", F.col("pivot.id").alias("b"), F.col("pivot.mass").alias("mass_b"), F.col("pivot.rest").alias("rest_b")))
         if pivots.isEmpty():
             return found
         own = found.select(F.col("id").alias("b"), F.col("component").alias("component_b"))
         pairs = (_classed(rare, found).join(pivots.join(own, "b", "left"), "key")
                  .filter(F.col("component") != F.coalesce("component_b", "b"))
-                 .filter((F.col("mass") >= F.col("mass_b") * (1 - 1e-6)) & (F.col("mass_b") >= F.col("mass") * (similarity - 1e-6)))
+                 .filter((F.col("mass") >= F.col("mass_b") * (1 - 1e-6)) & (most * (1 + similarity) >= (F.col("mass") + F.col("mass_b")) * (similarity - 1e-6)))
                  .select(F.col("id").alias("a"), "b").distinct())
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
