@@ -36,6 +36,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 10, 3
 # Entries of the table of document frequencies.
 FREQUENCIES = 1 << 18
+# Up to so many pairs of ids (16 bytes each) are sent to all tasks, to pick out their texts before these are shuffled.
+SENT_PAIRS = 100_000
 
 _DRAWS = np.random.default_rng(977)
 _TABLE = 1 << 16
@@ -241,6 +243,7 @@ def _link_by_rare_shingles(rare: DataFrame, links: DataFrame, found: DataFrame,
     So rounds stay few, and most groups are of one class before many are needed.
     """
     rare = checkpointed(rare)
+    rare = checkpointed(rare.join(_split(rare, found), "key"))
     # From the first shingle that two texts share, they cannot share more than what is left of either.
     most = F.least("rest", "rest_b")
     waiting = rare.filter("early").select("key", "id", "mass", "rest")
@@ -262,10 +265,11 @@ def _link_by_rare_shingles(rare: DataFrame, links: DataFrame, found: DataFrame,
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = checkpointed(pairs)
         compared = pairs if compared is None else compared.union(pairs)
-        new = compare(pairs)
-        if not new.isEmpty():
-            links = links.union(new)
-            found = checkpointed(components(links))
+        if not pairs.isEmpty():
+            new = compare(pairs)
+            if not new.isEmpty():
+                links = links.union(new)
+                found = checkpointed(components(links))
         waiting = waiting.join(pivots.select("key", F.col("b").alias("id")), ["key", "id"], "left_anti")
         slots *= 64
 
@@ -295,12 +299,15 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE
         .groupBy("doc_id").agg(F.min("text").alias("text")))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+        own = bodies
+        if pairs.count() <= SENT_PAIRS:
+            own = bodies.join(F.broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "doc_id", "left_semi")
+        both = (pairs.join(own.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(own.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
         return checkpointed(similar(both, idf, similarity, size))
 
     pivot = members.groupBy("key").agg(F.max(F.struct("common", -F.col("id"))).alias("top")).select("key", (-F.col("top.col2")).alias("b"))
-    links = compare(members.join(pivot, "key").filter("id <> b").select(F.col("id").alias("a"), "b").distinct())
+    links = compare(checkpointed(members.join(pivot, "key").filter("id <> b").select(F.col("id").alias("a"), "b").distinct()))
     found = checkpointed(components(links))
     apart = members.join(_split(members, found), "key").select(F.col("id").alias("doc_id")).distinct()
     rare = rare_shingles(checkpointed(bodies.join(apart, "doc_id")), idf, similarity, size)
