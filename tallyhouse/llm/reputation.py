@@ -66,11 +66,11 @@ def _precision(units: DataFrame) -> float:
 def reputations(outcomes: DataFrame, bound: float = BOUND) -> dict[str, DataFrame]:
     """Per level (suffix, domain, host) of ``outcomes`` (host, bad): pages, estimated share of bad pages, and a lower bound.
 
-    ``bad`` is 0 or 1; rows with a null are ignored. Pages are counted per
+    ``bad`` is 0 or 1; rows with a null or an empty host are ignored. Pages are counted per
     host first, so a host with very many pages is one row from then on. The
     bound of a domain or suffix is that of a host in it without any pages.
     """
-    hosts = (outcomes.filter("host is not null and bad in (0, 1)").groupBy("host")
+    hosts = (outcomes.filter("host <> '' and bad in (0, 1)").groupBy("host")
              .agg(F.sum("bad").cast("double").alias("bad"), F.count("*").cast("double").alias("pages"))
              .withColumn("domain", _last_labels(F.col("host"), 2)).withColumn("suffix", _last_labels(F.col("host"), 1)))
     whole = hosts.agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages")).first()

@@ -50,3 +50,9 @@ def test_hosts_without_outcomes_follow_their_domain_else_their_suffix(spark):
     pages = spark.createDataFrame([(u,) for u in urls] * 2, "url string")
     found = reputation.judge(pages, spark.createDataFrame(outcomes, "host string, bad int"), []).collect()
     assert len(found) == 2 * len(urls) and {r.url: r.verdict for r in found} == urls
+
+
+def test_urls_without_a_host_have_no_reputation(spark):
+    pages = spark.createDataFrame([(None,), ("no host",), ("https:///path",)], "url string")
+    outcomes = spark.createDataFrame([("", 1)] * 200 + [("a.org", 0)] * 50, "host string, bad int")
+    assert [r.verdict for r in reputation.judge(pages, outcomes, []).collect()] == ["allow"] * 3
