@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows of a few numbers each that one task handles at least, if there are that many.
+ROWS_IN_TASK = 20_000
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once to the cluster's checkpoint folder, so that lost executors cost no recomputation.
@@ -18,15 +21,30 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _to_smallest(pairs: DataFrame) -> DataFrame:
+def gathered(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, of about so many ``rows``, in no more partitions than they need.
+
+    Searches in many rounds shuffle small tables again and again; without
+    this, each of these shuffles would write files for every partition.
+    """
+    return df.coalesce(max(1, -(-rows // ROWS_IN_TASK)))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """A table of ids and numbers, checkpointed, in as many partitions as its rows need."""
+    saved = checkpointed(df)
+    return gathered(saved, saved.count())
+
+
+def _to_smallest(pairs: DataFrame, rows: int) -> DataFrame:
     """Link every neighbour ``b`` of ``a`` to the smallest id around ``a``; ``a`` itself stands among them.
 
     The smallest id is found by aggregation and joined back, so that the many
     neighbours of one id need not meet in one task.
     """
     smallest = pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-    return (pairs.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .union(smallest.select("a", F.col("low").alias("b"))).filter("a <> b"))
+    return gathered(pairs.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                    .union(smallest.select("a", F.col("low").alias("b"))).filter("a <> b"), rows)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -42,8 +60,9 @@ def components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
                 edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        before = state
+        before, rows = state, 2 * state[0]
+        edges = gathered(edges, rows)
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        edges = checkpointed(_to_smallest(large).distinct())
+        large = gathered(both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")), rows).distinct()
+        edges = checkpointed(_to_smallest(gathered(large, rows), rows).distinct())

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import words
-from tallyhouse.llm.components import checkpointed, components
+from tallyhouse.llm.components import checkpointed, components, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -242,17 +242,17 @@ def _link_by_rare_shingles(rare: DataFrame, links: DataFrame, found: DataFrame,
     it early: at most 8 at first, and 64 times as many by each further round.
     So rounds stay few, and most groups are of one class before many are needed.
     """
-    rare = checkpointed(rare)
-    rare = checkpointed(rare.join(_split(rare, found), "key"))
+    rare = stored(rare)
+    rare = stored(rare.join(_split(rare, found), "key"))
     # From the first shingle that two texts share, they cannot share more than what is left of either.
     most = F.least("rest", "rest_b")
     waiting = rare.filter("early").select("key", "id", "mass", "rest")
     compared = None
     slots = 8
     while True:
-        waiting = checkpointed(waiting.join(_split(rare, found), "key"))
+        waiting = stored(waiting.join(_split(rare, found), "key"))
         slot = F.pmod(F.xxhash64("id", F.lit(slots)), F.lit(slots))
-        pivots = checkpointed(waiting.groupBy("key", slot.alias("slot")).agg(F.max(F.struct("id", "mass", "rest")).alias("pivot"))
+        pivots = stored(waiting.groupBy("key", slot.alias("slot")).agg(F.max(F.struct("id", "mass", "rest")).alias("pivot"))
                               .select("key", F.col("pivot.id").alias("b"), F.col("pivot.mass").alias("mass_b"), F.col("pivot.rest").alias("rest_b")))
         if pivots.isEmpty():
             return found
@@ -263,13 +263,13 @@ def _link_by_rare_shingles(rare: DataFrame, links: DataFrame, found: DataFrame,
                  .select(F.col("id").alias("a"), "b").distinct())
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = checkpointed(pairs)
+        pairs = stored(pairs)
         compared = pairs if compared is None else compared.union(pairs)
         if not pairs.isEmpty():
             new = compare(pairs)
             if not new.isEmpty():
                 links = links.union(new)
-                found = checkpointed(components(links))
+                found = stored(components(links))
         waiting = waiting.join(pivots.select("key", F.col("b").alias("id")), ["key", "id"], "left_anti")
         slots *= 64
 
@@ -290,7 +290,7 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE
     texts = checkpointed(texts)
     banded = texts.select(F.col("doc_id").alias("id"), "common", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").count().filter("count > 1").select("key")
-    members = checkpointed(banded.join(shared, "key"))
+    members = stored(banded.join(shared, "key"))
     # An id may stand for several texts in dirty tables; the text whose digest was kept is meant.
     named = members.select(F.col("id").alias("doc_id")).distinct().join(texts.select("doc_id", "digest"), "doc_id")
     bodies = checkpointed(
@@ -304,11 +304,11 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE
             own = bodies.join(F.broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "doc_id", "left_semi")
         both = (pairs.join(own.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(own.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-        return checkpointed(similar(both, idf, similarity, size))
+        return stored(similar(both, idf, similarity, size))
 
     pivot = members.groupBy("key").agg(F.max(F.struct("common", -F.col("id"))).alias("top")).select("key", (-F.col("top.col2")).alias("b"))
-    links = compare(checkpointed(members.join(pivot, "key").filter("id <> b").select(F.col("id").alias("a"), "b").distinct()))
-    found = checkpointed(components(links))
+    links = compare(stored(members.join(pivot, "key").filter("id <> b").select(F.col("id").alias("a"), "b").distinct()))
+    found = stored(components(links))
     apart = members.join(_split(members, found), "key").select(F.col("id").alias("doc_id")).distinct()
     rare = rare_shingles(checkpointed(bodies.join(apart, "doc_id")), idf, similarity, size)
     found = _link_by_rare_shingles(rare, links, found, compare, similarity)
