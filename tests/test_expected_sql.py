@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tallyhouse.plans import (
-    baskets, cdc, governance, history, marts, expected_sql, profiling, quality, refresh, staging, star, trends, warehouse,
+    backlog, baskets, cdc, governance, history, marts, expected_sql, profiling, quality, refresh, repairs, staging, star, trends, warehouse,
 )
 
 from compare import assert_same_bag, rows_of_duckdb, rows_of_spark
@@ -77,6 +77,9 @@ JOBS = {
     "products_bought_together": baskets.products_bought_together_job,
     "customer_cohort_retention": trends.customer_cohort_retention_job,
     "revenue_seasonality": trends.revenue_seasonality_job,
+    "order_backlog_monthly": backlog.order_backlog_monthly_job,
+    "repair_double_loads": repairs.repair_double_loads_job,
+    "erase_deleted_customers": repairs.erase_deleted_customers_job,
 }
 EXPECTED = expected_sql.EXPECTED | {
     "customer_history": history.CUSTOMER_HISTORY,
@@ -84,6 +87,9 @@ EXPECTED = expected_sql.EXPECTED | {
     "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER,
     "customer_cohort_retention": trends.CUSTOMER_COHORT_RETENTION,
     "revenue_seasonality": trends.REVENUE_SEASONALITY,
+    "order_backlog_monthly": backlog.ORDER_BACKLOG_MONTHLY,
+    "repair_double_loads": repairs.REPAIR_DOUBLE_LOADS,
+    "erase_deleted_customers": repairs.ERASE_DELETED_CUSTOMERS,
 }
 
 
