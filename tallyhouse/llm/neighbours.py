@@ -5,7 +5,8 @@ hyperplanes it lies on. A tree is the sorted array of these strings. A query
 descends each tree to the vectors that share its longest prefix, and then
 ascends all trees together, one bit at a time, which lets more vectors in,
 until enough are found. How deep a query goes thus follows how crowded its
-surroundings are. Candidates are scored exactly, in double precision.
+surroundings are, and equal vectors do not end the search before there are
+enough others. Candidates are scored exactly, in double precision.
 
 The index is dealt out in blocks of bounded size, each a forest of its own.
 Queries come in blocks too, meet every block of the index, and their nearest
@@ -54,12 +55,16 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     begin = np.zeros((len(queries), trees), np.int64)
     end = np.zeros_like(begin)
     waiting = np.arange(len(queries))
+    # A tree lists each vector once, so this many matches in one tree hold k others besides the query's own.
+    in_order = np.sort(ids)
+    needed = k + np.searchsorted(in_order, query_ids, "right") - np.searchsorted(in_order, query_ids)
     for bits in range(BITS, -1, -1):
         low = (asked[waiting] >> (BITS - bits)) << (BITS - bits)
         for t in range(trees):
             begin[waiting, t] = np.searchsorted(trees_sorted[:, t], low[:, t])
             end[waiting, t] = np.searchsorted(trees_sorted[:, t], low[:, t] + (1 << (BITS - bits)))
-        waiting = waiting[(end - begin)[waiting].sum(1) < max(enough * len(ids), k * trees / 4)]
+        matches = (end - begin)[waiting]
+        waiting = waiting[(matches.sum(1) < max(enough * len(ids), k * trees / 4)) | (matches.max(1) < needed[waiting])]
         if not len(waiting):
             break
     found = []

@@ -41,6 +41,15 @@ def test_recall_order_and_scores_against_brute_force(spark):
     assert [r.vec_id for r in by_query[9006]] == [9007]
 
 
+def test_a_few_equal_vectors_do_not_end_the_search(spark):
+    rng = np.random.default_rng(4)
+    made = [(i, [float(x) for x in rng.normal(size=32)], "x") for i in range(488)]
+    copies = [(1000 + i, made[3][1], "x") for i in range(12)]
+    frame = spark.createDataFrame(made + copies, SCHEMA)
+    found = neighbours.nearest(frame, frame.filter("vec_id >= 1000 or vec_id = 3 or vec_id = 5")).groupBy("query_id").count().collect()
+    assert len(found) == 14 and {r["count"] for r in found} == {20}
+
+
 def test_empty_tables_give_no_neighbours(spark):
     frame = spark.createDataFrame(_vectors()[:5], SCHEMA)
     assert neighbours.nearest(frame.limit(0), frame).collect() == []
