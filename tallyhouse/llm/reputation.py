@@ -20,6 +20,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Hosts whose share of bad pages is surely (95 %, one-sided) above this are blocked.
 ACCEPTED_SHARE = 0.5
 BOUND = 1.645
+# Labels under which countries register domains, as in co.uk or com.au: there the suffix has two labels.
+SHARED_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "gouv", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
 LEVELS = ("suffix", "domain", "host")
 
 
@@ -33,8 +35,21 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _last_labels(host: Column, n: int) -> Column:
-    return F.substring_index(host, ".", -n)
+def site_of(host: Column) -> Column:
+    """A host without user name, port and final dot: what reputations belong to."""
+    return F.regexp_replace(host, r"(?s)^.*@|\.?(:[0-9]*)?$", "")
+
+
+def _with_levels(sites: DataFrame) -> DataFrame:
+    """Registered ``domain`` and ``suffix`` of each ``host``. An IP address stands for itself on all levels."""
+    host = F.col("host")
+    address = host.rlike(r"^([0-9.]+|\[.*\])$")
+    shared = host.rlike(rf"(^|\.)({'|'.join(SHARED_LABELS)})\.[a-z]{{2}}$")
+
+    def last(short: int) -> Column:
+        return F.when(address, host).when(shared, F.substring_index(host, ".", -short - 1)).otherwise(F.substring_index(host, ".", -short))
+
+    return sites.withColumns({"domain": last(2), "suffix": last(1)})
 
 
 def match_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column:
@@ -66,13 +81,14 @@ def _precision(units: DataFrame) -> float:
 def reputations(outcomes: DataFrame, bound: float = BOUND) -> dict[str, DataFrame]:
     """Per level (suffix, domain, host) of ``outcomes`` (host, bad): pages, estimated share of bad pages, and a lower bound.
 
-    ``bad`` is 0 or 1; rows with a null or an empty host are ignored. Pages are counted per
-    host first, so a host with very many pages is one row from then on. The
-    bound of a domain or suffix is that of a host in it without any pages.
+    ``bad`` is 0 or 1; rows with a null or an empty host are ignored.
+    All ports of a host share its reputation. Pages are counted per host first,
+    so a host with very many pages is one row from then on. The bound of a
+    domain or suffix is that of a host in it without any pages.
     """
-    hosts = (outcomes.filter("host <> '' and bad in (0, 1)").groupBy("host")
-             .agg(F.sum("bad").cast("double").alias("bad"), F.count("*").cast("double").alias("pages"))
-             .withColumn("domain", _last_labels(F.col("host"), 2)).withColumn("suffix", _last_labels(F.col("host"), 1)))
+    sites = outcomes.select(site_of(F.col("host")).alias("host"), "bad")
+    hosts = _with_levels(sites.filter("host <> '' and bad in (0, 1)").groupBy("host")
+                         .agg(F.sum("bad").cast("double").alias("bad"), F.count("*").cast("double").alias("pages")))
     whole = hosts.agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages")).first()
     share = (whole.bad or 0.0) / (whole.pages or 1.0)
     prior = None
@@ -105,11 +121,10 @@ def host_reputations(outcomes: DataFrame, bound: float = BOUND) -> DataFrame:
 
 def lower_bounds(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per distinct ``host`` the lower bound of its share of bad pages: its own, else its domain's, else its suffix's, else null."""
-    found = (hosts.select("host").distinct()
-             .withColumns({"domain": _last_labels(F.col("host"), 2), "suffix": _last_labels(F.col("host"), 1)}))
+    found = _with_levels(hosts.select(F.col("host").alias("given")).distinct().withColumn("host", site_of(F.col("given"))))
     for level, rates in reputations(outcomes).items():
         found = found.join(rates.select(level, F.col("lower").alias(f"{level}_lower")), level, "left")
-    return found.select("host", F.coalesce("host_lower", "domain_lower", "suffix_lower").alias("lower"))
+    return found.select(F.col("given").alias("host"), F.coalesce("host_lower", "domain_lower", "suffix_lower").alias("lower"))
 
 
 def judge(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str]], accepted: float = ACCEPTED_SHARE) -> DataFrame:

@@ -56,3 +56,14 @@ def test_urls_without_a_host_have_no_reputation(spark):
     pages = spark.createDataFrame([(None,), ("no host",), ("https:///path",)], "url string")
     outcomes = spark.createDataFrame([("", 1)] * 200 + [("a.org", 0)] * 50, "host string, bad int")
     assert [r.verdict for r in reputation.judge(pages, outcomes, []).collect()] == ["allow"] * 3
+
+
+def test_countries_with_shared_labels_addresses_and_ports(spark):
+    outcomes = [("www.spam.co.uk", 1)] * 300 + [(f"www.fine{i}.co.uk", 0) for i in range(60) for _ in range(10)]
+    outcomes += [("10.0.0.7", 1)] * 200 + [("bad.org:8080", 1)] * 200 + [(f"fine{i}.org", 0) for i in range(60) for _ in range(10)]
+    urls = {"https://new.spam.co.uk/": "block", "https://www.other.co.uk/": "allow", "http://10.0.0.7:81/": "block", "http://10.1.0.7/": "allow",
+            "http://[::7]:80/": "allow", "http://bad.org/": "block", "http://me@www.bad.org.:90/": "block", "http://new.org:8080/": "allow"}
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = reputation.judge(pages, spark.createDataFrame(outcomes, "host string, bad int"), []).collect()
+    assert {r.url: r.verdict for r in found} == urls
+    assert {r.host for r in found} >= {"10.0.0.7:81", "me@www.bad.org.:90", "[::7]:80"}
