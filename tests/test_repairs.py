@@ -77,3 +77,8 @@ def test_chances_follow_habits_and_ignore_later_orders(spark):
     assert again.keys() == found.keys() and not any(r.ordered_again for r in again.values())
     assert all(again[c].probability == pytest.approx(found[c].probability, abs=1e-6) for c in found)
     assert repurchase_scores(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_chances_are_planned_without_subqueries(spark):
+    orders = spark.createDataFrame([(k, k % 7, dt.date(1995 + k % 3, 1 + k % 12, 1)) for k in range(200)], "o_orderkey long, o_custkey long, o_orderdate date")
+    assert "subquery" not in repurchase_scores(orders)._jdf.queryExecution().toString()
