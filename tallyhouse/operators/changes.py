@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 INSERT = "INSERT"
@@ -81,12 +81,54 @@ class MergeOutcome:
         return got
 
 
+def _null_key(keys: list[str]) -> Column:
+    return F.array_contains(F.array(*[F.col(k).isNull() for k in keys]), True)
+
+
+def net_winners(winners: DataFrame, keys: list[str], run_col: str, action_col: str = "action") -> DataFrame:
+    """The winners of successive runs as one batch that leaves the same rows as merging run after run.
+
+    Each key's last winner counts. NULL keys match nothing, so each of their
+    winners does. A key that was deleted and came back is a DELETE of the old
+    rows and an INSERT that is ``_unmatched``.
+    """
+    by_run = Window.partitionBy(*keys).orderBy(run_col)
+    removed = F.col(action_col) != INSERT
+    last = winners.select(
+        "*", F.lead(run_col).over(by_run).isNull().alias("_last"), F.max(removed).over(by_run).alias("_emptied"),
+    ).filter(F.col("_last") | _null_key(keys))
+    back = ~removed & F.col("_emptied")
+    parts = F.when(back, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    split = last.withColumn("_unmatched", F.explode(F.when(_null_key(keys), F.array(F.lit(False))).otherwise(parts)))
+    action = F.when(back & ~F.col("_unmatched") & ~_null_key(keys), DELETE).otherwise(F.col(action_col))
+    return split.withColumn(action_col, action).drop("_last", "_emptied")
+
+
+def run_counts(target: DataFrame, winners: DataFrame, keys: list[str], run_col: str, action_col: str = "action") -> DataFrame:
+    """Per run of ``winners``: the target rows that merging run after run inserts, updates and deletes."""
+    chosen = winners.select(*keys, run_col, action_col)
+    held = (target.select(*keys).join(chosen.select(*keys).distinct(), keys, "left_semi")
+            .groupBy(*[F.col(k).alias(f"_h_{k}") for k in keys]).agg(F.count("*").alias("_held")))
+    by_run = Window.partitionBy(*keys).orderBy(run_col)
+    inserts = F.col(action_col) == INSERT
+    # How many rows the key has when the run begins, from the run before it.
+    rows = (F.when(_null_key(keys), 0).when(F.col("_before").isNull(), F.coalesce("_held", F.lit(0)))
+            .when(~F.col("_before"), 0).when(F.col("_emptied"), 1).otherwise(F.greatest(F.coalesce("_held", F.lit(0)), F.lit(1))))
+    steps = chosen.join(held, [chosen[k] == held[f"_h_{k}"] for k in keys], "left").select(
+        *keys, run_col, action_col, "_held", F.lag(inserts).over(by_run).alias("_before"),
+        F.max(~inserts).over(by_run.rowsBetween(Window.unboundedPreceding, -1)).alias("_emptied")).withColumn("_rows", rows)
+    return steps.groupBy(run_col).agg(
+        F.count_if(inserts & (F.col("_rows") == 0)).alias("rows_inserted"),
+        F.sum(F.when(inserts, F.col("_rows")).otherwise(0)).alias("rows_updated"),
+        F.sum(F.when(~inserts, F.col("_rows")).otherwise(0)).alias("rows_deleted"))
+
+
 OUTCOMES = ["kept", "updated", "deleted", "inserted", "ignored"]
 
 
 def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], deletes: bool = True,
                   action_col: str = "action", broadcast_limit_bytes: int | None = BROADCAST_LIMIT_BYTES,
-                  persist_winners: bool = False) -> MergeOutcome:
+                  persist_winners: bool = False, run_col: str | None = None) -> MergeOutcome:
     """Apply a batch of changes to ``target`` by key.
 
     Without ``deletes`` only INSERT changes are considered. Matched INSERT
@@ -100,20 +142,26 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], delete
     matched keys. Larger batches use a shuffled full outer join.
     ``persist_winners`` keeps the (batch-sized) winners cached for the caller,
     who unpersists them after writing.
+
+    With ``run_col`` the changes are those of successive runs, numbered in that
+    column. The result is that of merging one run after another, and
+    ``winners`` holds one winner per key and run.
     """
     cols = target.columns
     types = {f.name: f.dataType for f in target.schema.fields}
     if not deletes:
         changes = changes.filter(F.col(action_col) == F.lit(INSERT))
-    winners = latest_per_key(changes, keys, action_col=action_col)
+    winners = latest_per_key(changes, keys if run_col is None else [*keys, run_col], action_col=action_col)
     if persist_winners:
         winners = winners.persist()
-    w = winners.select(
+    net = winners.withColumn("_unmatched", F.lit(False)) if run_col is None else net_winners(winners, keys, run_col, action_col)
+    w = net.select(
+        *[F.when(~F.col("_unmatched"), F.col(k).cast(types[k])).alias(f"_j_{k}") for k in keys],
         *[F.col(c).cast(types[c]).alias(f"_w_{c}") for c in cols],
         F.col(action_col).alias("_w_action"), F.lit(True).alias("_w_present"),
     )
     t = target.withColumn("_t_present", F.lit(True))
-    cond = [t[k] == w[f"_w_{k}"] for k in keys]
+    cond = [t[k] == w[f"_j_{k}"] for k in keys]
 
     def classify(joined: DataFrame) -> DataFrame:
         tp = F.col("_t_present").isNotNull()
@@ -138,10 +186,10 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], delete
     if small:
         left = t.join(F.broadcast(w), cond, "left")
         matched = left.filter(F.col("_w_present").isNotNull()).select(
-            *[F.col(f"_w_{k}").alias(f"_m_{k}") for k in keys]
+            *[F.col(f"_j_{k}").alias(f"_m_{k}") for k in keys]
         ).distinct()
         unmatched = w.join(
-            F.broadcast(matched), [w[f"_w_{k}"] == matched[f"_m_{k}"] for k in keys], "left_anti"
+            F.broadcast(matched), [w[f"_j_{k}"] == matched[f"_m_{k}"] for k in keys], "left_anti"
         )
         unmatched = unmatched.select(
             *[F.lit(None).cast(types[c]).alias(c) for c in cols], F.lit(None).cast("boolean").alias("_t_present"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import (
-    DELETE, INSERT, MergeOutcome, latest_per_key, merge_changes, merge_message, summarize_counts,
+    DELETE, INSERT, MergeOutcome, latest_per_key, merge_changes, merge_message, run_counts, summarize_counts,
 )
 from tallyhouse.operators.versioned import BucketedVersionedTable
 from tallyhouse.sources.schemas import ENTITY_KEYS, ENTITY_TABLES, RAW_SCHEMAS
@@ -48,8 +48,17 @@ def merge_lineitem(target: DataFrame, changes: DataFrame) -> MergeOutcome:
     return merge_entity("lineitem", target, changes)
 
 
+def run_list(entity: str, target: DataFrame, changes: DataFrame, winners: DataFrame, run_col: str) -> list[list[int]]:
+    """Per run, in order: its number, the changes it consumes and the target rows it inserts, updates and deletes."""
+    consumed = changes.groupBy(run_col).agg(F.count("*").alias("consumed"))
+    counts = run_counts(target, winners, ENTITY_KEYS[entity], run_col)
+    # One row per run, however many changes there are.
+    return sorted([int(n or 0) for n in row] for row in consumed.join(counts, run_col, "left").select(
+        run_col, "consumed", "rows_inserted", "rows_updated", "rows_deleted").collect())
+
+
 def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame, batch_id: int, source: str = "feed",
-                view: str | None = None) -> tuple[DataFrame, str]:
+                view: str | None = None, run_col: str | None = None) -> tuple[DataFrame, str]:
     """Merge ``changes`` into the table's latest version and publish the result as the next one.
 
     A batch is known by its ``source`` and its number there, which rises from
@@ -60,6 +69,8 @@ def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame,
     table). The manifest records the merge counts, gathered while the rows are
     written, and the last batch of each source; the batch's files are listed
     inside the version, marking those changes consumed in the same commit.
+    With ``run_col`` the batch holds successive runs, numbered there, that are
+    merged in one pass; the manifest then lists each run's counts as ``runs``.
     Returns the current table and the merge message, and points ``view`` at
     the table. Raises if another merge published the same version meanwhile.
     """
@@ -86,13 +97,16 @@ def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame,
         else:
             # At most ``table.buckets`` small integers reach the driver.
             touched = [r[0] for r in changes.select(table.bucket_of().alias("b")).distinct().collect()]
-        outcome = merge_entity(entity, table.read_buckets(touched), changes, persist_winners=True)
+        target = table.read_buckets(touched)
+        outcome = merge_entity(entity, target, changes, persist_winners=True, run_col=run_col)
+        runs = {} if run_col is None else {"runs": run_list(entity, target, changes, outcome.winners, run_col)}
 
         def manifest() -> dict:
             counts = outcome.observed_counts()
             summary["message"] = f"Merged {counts['rows_merged']} rows."
             return {"entity": entity, "version": version, "changes_consumed": consumed, "bucket_count": table.buckets,
-                    "message": summary["message"], **counts, "batches": {**done, source: [batch_id, version]}}
+                    "message": summary["message"], **counts, **runs,
+                    "batches": {**done, source: [batch_id, version]}}
 
         published = table.publish_buckets(outcome.merged, version, touched, manifest,
                                           extras={"consumed_files": changes.select("file_name").distinct()})

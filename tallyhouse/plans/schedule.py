@@ -1,8 +1,8 @@
 """Merges that run by the clock: every five minutes each entity takes what arrived since the last run.
 
-One run merges one batch into the table that the runs before it left. The
-log is read from the table's versions, so it holds exactly what was published,
-also after a stop between two runs.
+One run merges one batch into the table that the runs before it left; runs that
+are due together share one pass over the table. The log is read from the
+table's versions, so it holds exactly what was published, also after a stop.
 """
 
 from __future__ import annotations
@@ -39,17 +39,16 @@ def time_of(mark: int, minutes: int = MINUTES) -> _dt.datetime:
 def run_merges(entity: str, table: BucketedVersionedTable, feed: DataFrame, minutes: int = MINUTES) -> None:
     """Merge ``feed`` into ``table``, one run per clock mark that has changes, oldest first.
 
-    Runs that were finished before are skipped. Changes without a load time belong to no run.
+    All runs that are due are merged in one pass over the table, with the rows
+    and counts of merging one after another. Runs that were finished before are
+    skipped. Changes without a load time belong to no run.
     """
-    # One number per clock mark with changes, however many changes there are.
-    marks = sorted(r.mark for r in feed.select(mark_of(F.col("ingestion_time"), minutes).alias("mark")).distinct().collect() if r.mark is not None)
     latest = table.latest_version()
     done = table.manifest(latest)["batches"].get(SOURCE, [-1])[0] if latest is not None else -1
-    for mark in marks:
-        if mark > done:
-            after, until = (F.lit(time_of(m, minutes)).cast("timestamp_ntz") for m in (mark - 1, mark))
-            batch = feed.filter((F.col("ingestion_time") > after) & (F.col("ingestion_time") <= until))
-            apply_batch(entity, table, batch, mark, SOURCE)
+    due = feed.withColumn("_run", mark_of(F.col("ingestion_time"), minutes)).filter(F.col("_run") > done)
+    last = due.agg(F.max("_run")).first()[0]
+    if last is not None:
+        apply_batch(entity, table, due, last, SOURCE, run_col="_run")
 
 
 def run_log(entity: str, table: BucketedVersionedTable, minutes: int = MINUTES) -> list[tuple]:
@@ -57,11 +56,13 @@ def run_log(entity: str, table: BucketedVersionedTable, minutes: int = MINUTES)
     rows, size = [], table.base.count()
     for version in table.versions():
         made = table.manifest(version)
-        size += made["rows_inserted"] - made["rows_deleted"]
         mark, latest = made["batches"].get(SOURCE, (None, None))
-        if latest == version:
-            rows.append((entity, time_of(mark, minutes), made["changes_consumed"], made["rows_inserted"],
-                         made["rows_updated"], made["rows_deleted"], size))
+        # A version without a list of runs was made by one.
+        only = [mark, made["changes_consumed"], made["rows_inserted"], made["rows_updated"], made["rows_deleted"]]
+        for run, consumed, inserted, updated, deleted in made.get("runs", [only]):
+            size += inserted - deleted
+            if latest == version:
+                rows.append((entity, time_of(run, minutes), consumed, inserted, updated, deleted, size))
     return rows
 
 

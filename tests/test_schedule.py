@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from tallyhouse.operators.changes import merge_changes, summarize_counts
@@ -57,3 +58,22 @@ def test_a_feed_merged_again_changes_nothing(spark):
     later = feed.union(spark.createDataFrame([_change(None, "another", 3)], CHANGES))
     sizes = [merge_feed(spark, "customer", target, f, f"{store}/t").count() for f in (feed, feed, feed, later, later)]
     assert sizes == [3, 3, 3, 4, 4]
+
+
+def test_runs_that_are_due_together_make_one_version(spark):
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rng = random.Random(3)
+    target = spark.createDataFrame([_row(k, "old") for k in (0, 0, 1, 1, 2, 3, None)], SCHEMA)
+    runs = {minute: [_change(rng.choice([None, *range(6)]), f"n{minute}.{s}", minute, rng.choice(["INSERT", "DELETE"]), s) for s in range(1, 5)]
+            for minute in (0, 5, 10, 15)}
+    expected, log = target, []
+    for minute, batch in runs.items():
+        merged = merge_changes(expected, spark.createDataFrame(batch, CHANGES), ["c_custkey"])
+        counts = summarize_counts(merged.counts).first()
+        expected = spark.createDataFrame(merged.merged.collect(), SCHEMA)
+        log.append(("customer", dt.datetime(2026, 6, 1, 10, minute + 5), len(batch), *counts[:3], expected.count()))
+    table = entity_table(spark, "customer", os.path.join(store, "t"), target)
+    run_merges("customer", table, spark.createDataFrame([c for batch in runs.values() for c in batch], CHANGES))
+    assert table.versions() == [0]
+    assert run_log("customer", table) == log
+    assert _rows(table.read()) == _rows(expected)
