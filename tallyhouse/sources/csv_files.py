@@ -3,8 +3,8 @@
 Files have one header line, comma delimiters, optional ``"`` quoting with
 doubled quotes inside (a bare empty field is NULL, ``""`` the empty string),
 and optional gzip compression detected from the file
-extension (gzip files do not split, so the rows are repartitioned after
-reading). Fields bind to the declared schema by position.
+extension. A file is read by one task, as gzip files and quoted line breaks do
+not split, so a large table should come in several files. Fields bind to the declared schema by position.
 
 Strict loading (``load_csv``) rejects a row with a wrong field count, a value
 that fails its cast or text longer than its declared length, and a table with
@@ -43,10 +43,18 @@ def csv_reader(spark: SparkSession, schema: T.StructType, mode: str = "PERMISSIV
     )
 
 
-def write_csv(df: DataFrame, path: str, gzip: bool = False) -> None:
-    """Write ``df`` as one CSV file with a header into the new folder ``path``; NULL as an empty field."""
+# Rows of one written CSV file. A file with quoted line breaks, or a gzipped one, is read by a single task.
+FILE_ROWS = 1_000_000
+
+
+def write_csv(df: DataFrame, path: str, gzip: bool = False, file_rows: int = FILE_ROWS) -> None:
+    """Write ``df`` as CSV files, each with a header, into the new folder ``path``; NULL as an empty field.
+
+    Every task writes its own rows, in files of at most ``file_rows``, so that
+    a large table is written and loaded again in parallel.
+    """
     writer = (
-        df.coalesce(1).write.option("header", "true").option("quote", '"')
+        df.write.option("maxRecordsPerFile", file_rows).option("header", "true").option("quote", '"')
         .option("escape", '"').option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     )

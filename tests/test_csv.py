@@ -82,3 +82,13 @@ def test_raw_table_round_trip_keeps_values(spark):
     got = sorted((tuple(r) for r in loaded.rows.collect()), key=repr)
     assert got == sorted((tuple(r) for r in df.collect()), key=repr)
     assert any(f.endswith(".gz") for f in os.listdir(f"{d}/orders"))
+
+
+def test_a_large_table_is_written_in_several_files(spark):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.range(0, 1000, 1, 2).selectExpr("id k", "concat('line', chr(10), id) name", "cast(id as decimal(12,2)) amount")
+    write_csv(df, f"{d}/t", gzip=True, file_rows=200)
+    assert len([f for f in os.listdir(f"{d}/t") if f.endswith(".gz")]) == 6
+    loaded = load_csv(spark, "t", f"{d}/t", SCHEMA, f"{d}/work")
+    assert loaded.report.first()["loaded_rows"] == 1000
+    assert sorted(map(tuple, loaded.rows.collect())) == sorted(map(tuple, df.collect()))
