@@ -60,6 +60,28 @@ def measured_bytes(df: DataFrame) -> int:
     return int(total or 0)
 
 
+# Tasks that share the rows of one place.
+PLACE_SLICES = 4
+
+
+def _merged_in_place(target: DataFrame, net: DataFrame, keys: list[str], action_col: str, place: Column) -> DataFrame:
+    """``target``'s rows and the winners ``net`` with their ``_outcome``, brought together by ``place`` in one shuffle."""
+    cols = target.columns
+    changes = net.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in cols], F.col(action_col).alias("_action"), "_unmatched")
+    rows = target.select("*", F.lit(None).cast("string").alias("_action"), F.lit(False).alias("_unmatched")).union(changes)
+    # A place is cut into slices, so that several tasks share it.
+    rows = rows.withColumns({"_place": place, "_slice": F.pmod(F.hash(*keys), F.lit(PLACE_SLICES))}).repartition("_place", "_slice")
+    same_key = Window.partitionBy("_place", "_slice", *keys, "_unmatched")
+    is_change = F.col("_action").isNotNull()
+    winner = F.when(_null_key(keys), None).otherwise(F.max(F.when(is_change, F.struct("_action", *cols))).over(same_key))
+    held = F.when(_null_key(keys), 0).otherwise(F.count_if(~is_change).over(same_key))
+    met = rows.select("*", winner.alias("_winner"), held.alias("_held"))
+    updated = ~is_change & F.coalesce(F.col("_winner._action") == INSERT, F.lit(False))
+    outcome = (F.when(updated, "updated").when(~is_change & F.col("_winner").isNull(), "kept").when(~is_change, "deleted")
+               .when((F.col("_action") == INSERT) & (F.col("_held") == 0), "inserted").otherwise("ignored"))
+    return met.select(*[F.when(updated, F.col("_winner").getField(c)).otherwise(F.col(c)).alias(c) for c in cols], outcome.alias("_outcome"))
+
+
 @dataclass
 class MergeOutcome:
     """A merge's new table, its counts and the batch's winners.
@@ -128,7 +150,7 @@ OUTCOMES = ["kept", "updated", "deleted", "inserted", "ignored"]
 
 def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], deletes: bool = True,
                   action_col: str = "action", broadcast_limit_bytes: int | None = BROADCAST_LIMIT_BYTES,
-                  persist_winners: bool = False, run_col: str | None = None) -> MergeOutcome:
+                  persist_winners: bool = False, run_col: str | None = None, place: Column | None = None) -> MergeOutcome:
     """Apply a batch of changes to ``target`` by key.
 
     Without ``deletes`` only INSERT changes are considered. Matched INSERT
@@ -139,7 +161,10 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], delete
     When the winners' measured size is within ``broadcast_limit_bytes`` they
     are broadcast: the target is streamed through a left join without being
     shuffled, and inserts come from an anti join of the winners with the
-    matched keys. Larger batches use a shuffled full outer join.
+    matched keys. Larger batches use a shuffled full outer join. With
+    ``place``, a value that follows from the keys, rows and winners meet where
+    that value is dealt instead, whatever their sizes: the table is shuffled
+    once, and the merged rows lie by ``place`` for a caller that writes them so.
     ``persist_winners`` keeps the (batch-sized) winners cached for the caller,
     who unpersists them after writing.
 
@@ -181,9 +206,13 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], delete
         )
 
     small = False
-    if broadcast_limit_bytes is not None:
+    if place is not None:
+        classified = _merged_in_place(target, net, keys, action_col, place)
+    elif broadcast_limit_bytes is not None:
         small = measured_bytes(w) <= broadcast_limit_bytes
-    if small:
+    if place is not None:
+        pass
+    elif small:
         left = t.join(F.broadcast(w), cond, "left")
         matched = left.filter(F.col("_w_present").isNotNull()).select(
             *[F.col(f"_j_{k}").alias(f"_m_{k}") for k in keys]

@@ -146,15 +146,13 @@ class BucketedVersionedTable(VersionedTable):
                         extras: dict[str, DataFrame] | None = None) -> bool:
         """Write ``df`` (rows of the touched buckets only) as ``version``; True if this call published it.
 
-        Buckets left empty by the batch drop out of the layout.
+        ``df`` should lie by ``bucket_of``, or each task writes a file for every bucket. Buckets left empty by the batch drop out of the layout.
         """
         previous = self.layout()
         schema = df.schema
 
         def write(staging: str) -> None:
-            # Rebalancing keeps a bucket together but lets a large one be written by several tasks.
-            (df.withColumn(BUCKET, self.bucket_of()).hint("rebalance", BUCKET)
-             .write.partitionBy(BUCKET).parquet(staging))
+            df.withColumn(BUCKET, self.bucket_of()).write.partitionBy(BUCKET).parquet(staging)
             present = {int(name.split("=", 1)[1]) for name in list_dirs(self.spark, staging)
                        if name.startswith(f"{BUCKET}=")}
             layout = dict(previous)

@@ -98,7 +98,7 @@ def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame,
             # At most ``table.buckets`` small integers reach the driver.
             touched = [r[0] for r in changes.select(table.bucket_of().alias("b")).distinct().collect()]
         target = table.read_buckets(touched)
-        outcome = merge_entity(entity, target, changes, persist_winners=True, run_col=run_col)
+        outcome = merge_entity(entity, target, changes, persist_winners=True, run_col=run_col, place=table.bucket_of())
         runs = {} if run_col is None else {"runs": run_list(entity, target, changes, outcome.winners, run_col)}
 
         def manifest() -> dict:

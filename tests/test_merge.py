@@ -53,6 +53,15 @@ def test_merge_cases(spark, broadcast, name, target, changes, with_deletes, with
         assert got == sorted(expected, key=repr), (name, deletes)
 
 
+@pytest.mark.parametrize("name,target,changes,with_deletes,without_deletes", CASES, ids=[c[0] for c in CASES])
+def test_merge_cases_in_place(spark, name, target, changes, with_deletes, without_deletes):
+    for deletes, expected in ((True, with_deletes), (False, without_deletes)):
+        args = _target(spark, target), _changes(spark, changes), ["k"], deletes
+        out = merge_changes(*args, place=F.pmod(F.xxhash64("k"), F.lit(4)))
+        assert sorted((tuple(r) for r in out.merged.collect()), key=repr) == sorted(expected, key=repr), (name, deletes)
+        assert summarize_counts(out.counts).first() == summarize_counts(merge_changes(*args).counts).first()
+
+
 def test_merge_replay_changes_nothing(spark):
     target = _target(spark, [(1, "x"), (2, "y"), (3, "z")])
     changes = _changes(spark, [(1, "a", T1, "f1", "INSERT"), (2, None, T1, "f1", "DELETE"), (4, "d", T2, "f2", "INSERT")])
