@@ -104,3 +104,10 @@ def test_table_changes_bags(spark):
     after = _target(spark, [(1, "x2"), (2, "y"), (None, None), (3, "w")])
     got = sorted((tuple(r) for r in table_changes(before, after).collect()), key=repr)
     assert got == sorted([(1, "x", "DELETE"), (2, "y", "DELETE"), (1, "x2", "INSERT"), (3, "w", "INSERT")], key=repr)
+
+
+def test_a_merge_in_place_shuffles_the_table_once(spark):
+    target, changes = _target(spark, [(k, "x") for k in range(9)]), _changes(spark, [(1, "a", T1, "f1", "INSERT")])
+    plan = merge_changes(target, changes, ["k"], place=F.pmod("k", F.lit(4))).merged._jdf.queryExecution().executedPlan().toString()
+    # One exchange finds the winners, the other deals rows and winners.
+    assert plan.count("Exchange") == 2 and "Join" not in plan
