@@ -43,7 +43,7 @@ def repurchase_scores(orders: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     once = orders.filter("o_custkey is not null and o_orderdate is not null").groupBy("o_orderkey").agg(
         F.min("o_custkey").alias("o_custkey"), F.min("o_orderdate").alias("o_orderdate"))
     # The day the order book begins, leaving out the one order in a hundred with the oldest dates, which may be typing errors.
-    # It is fetched, one date, because a subquery inside the plans that the regression runs can't always be sent to tasks.
+    # One date is fetched, so that the regression's plans hold no subquery.
     first_day = F.lit(once.filter(F.col("o_orderdate") < F.lit(as_of)).agg(F.percentile_approx("o_orderdate", 0.01)).first()[0]).cast("date")
     earlier = as_of.replace(year=as_of.year - 1)
     learned = _habits(once.filter(F.col("o_orderdate") < F.lit(as_of)), earlier, first_day)
