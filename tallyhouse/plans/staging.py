@@ -7,7 +7,7 @@ Nation and region are fixed-size lookup tables, so their joins broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.tables import Sources
@@ -132,11 +132,11 @@ LINE_COLUMNS = [
 def stg_order_line_item(lineitem: DataFrame, orders: DataFrame, partsupp: DataFrame | None) -> DataFrame:
     """Lines with their order's customer, date, status and priority, and the supply cost.
 
-    Without ``partsupp`` the supply cost is left out, and with it a shuffle of
-    all lines by product. A (product, supplier) pair has one supply record at
-    most, so the rows are the same. Both joins are left joins on the fact's largest inputs, so neither side is
-    broadcast by hint; the planner (with AQE's skew handling for the hot
-    product) picks the strategy from the actual sizes.
+    Without ``partsupp`` the supply cost is left out, and with it the way of the
+    keys to the supply records. A (product, supplier) pair has one supply record
+    at most, so the rows are the same. Only keys go to the supply records, and
+    their costs come back by order, so the lines themselves are shuffled once,
+    and the result lies by order key. No side is broadcast by hint.
     """
     li = lineitem.select(
         F.col("l_orderkey").cast("bigint").alias("order_key"),
@@ -164,9 +164,12 @@ def stg_order_line_item(lineitem: DataFrame, orders: DataFrame, partsupp: DataFr
         ps = stg_product_supplier(partsupp).select(
             F.col("product_key").alias("_pk"), F.col("supplier_key").alias("_sk"), "supply_cost"
         )
-        # Supply costs first, orders second: the result stays hash-partitioned by
-        # order key, which order-level aggregates downstream reuse without a shuffle.
-        li = li.join(ps, (li["product_key"] == ps["_pk"]) & (li["supplier_key"] == ps["_sk"]), "left")
+        key = ["order_key", "product_key", "supplier_key"]
+        costs = li.select(*key).join(ps, (F.col("product_key") == ps["_pk"]) & (F.col("supplier_key") == ps["_sk"])).select(
+            *key, "supply_cost", F.lit(False).alias("_line"))
+        # Costs meet their lines where the order's rows lie, so the join with the orders and order-level aggregates need no further shuffle.
+        rows = li.withColumn("_line", F.lit(True)).unionByName(costs, allowMissingColumns=True).repartition("order_key")
+        li = rows.withColumn("supply_cost", F.max("supply_cost").over(Window.partitionBy(*key))).filter("_line")
         columns.append("supply_cost")
     return li.join(o, F.col("order_key") == o["_ok"], "left").select(*columns)
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.plans import marts, profiling, quality, star
+from tallyhouse.plans import marts, profiling, quality, staging, star
+from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.sources.tables import Sources
 
 from conftest import data_root
@@ -87,3 +89,35 @@ def test_a_rebuilt_table_is_replaced_in_one_step(spark):
     second = save_table(spark.range(5), "rebuilt_numbers")
     assert (first.count(), second.count(), spark.table("analytics.rebuilt_numbers").count()) == (3, 5, 5)
     assert save_table(spark.range(2).selectExpr("id", "'x' as t"), "rebuilt_numbers").columns == ["id", "t"]
+
+
+def test_lines_are_shuffled_once_for_orders_and_costs(spark):
+    src = Sources(spark, os.path.join(data_root(), "sf0.001"))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plan = staging.staging_views(src)["stg_order_line_item"]._jdf.queryExecution().explainString(formatted)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    exchanges = [part for part in plan.split("\n\n") if ") Exchange\n" in part]
+    assert len([part for part in exchanges if "order_line_item_comment" in part]) == 1
+
+
+def test_each_line_gets_the_cost_of_its_own_product_and_supplier(spark):
+    lines = spark.createDataFrame(
+        [(1, 7, 3, 1), (1, 7, 3, 2), (1, 7, 4, 3), (1, 8, 3, 4), (1, None, 3, 5), (1, 7, None, 6), (2, 7, 3, 1), (2, 7, 3, 1), (9, 7, 4, 1)],
+        "l_orderkey long, l_partkey long, l_suppkey long, l_linenumber long")
+    other = [f.name for f in RAW_SCHEMAS["raw_lineitem"] if f.name not in lines.columns]
+    lines = lines.select("*", *[F.lit(None).cast(RAW_SCHEMAS["raw_lineitem"][c].dataType).alias(c) for c in other])
+    # Order 2 was loaded twice, so each of its lines appears twice as often.
+    orders = spark.createDataFrame([(1, 5), (2, 6), (2, 6)], "o_orderkey long, o_custkey long")
+    other = [f.name for f in RAW_SCHEMAS["raw_orders"] if f.name not in orders.columns]
+    orders = orders.select("*", *[F.lit(None).cast(RAW_SCHEMAS["raw_orders"][c].dataType).alias(c) for c in other])
+    supply = spark.createDataFrame([(7, 3, 10, 1, ""), (7, 4, 20, 1, ""), (5, 5, 30, 1, "")],
+                                   "ps_partkey long, ps_suppkey long, ps_supplycost int, ps_availqty int, ps_comment string")
+    got = staging.stg_order_line_item(lines, orders, supply).select(
+        "order_key", "line_number", "customer_key", F.col("supply_cost").cast("int")).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == sorted(
+        [(1, 1, 5, 10), (1, 2, 5, 10), (1, 3, 5, 20), (1, 4, 5, None), (1, 5, 5, None), (1, 6, 5, None), (9, 1, None, 20)]
+        + [(2, 1, 6, 10)] * 4, key=repr)
