@@ -18,7 +18,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.workspace import commit_folder, list_dirs, path_exists, read_text, write_text
+from tallyhouse.workspace import COMPRESSION, commit_folder, list_dirs, path_exists, read_text, write_text
 
 MANIFEST = "_manifest.json"
 BUCKET = "_bucket"
@@ -152,7 +152,7 @@ class BucketedVersionedTable(VersionedTable):
         schema = df.schema
 
         def write(staging: str) -> None:
-            df.withColumn(BUCKET, self.bucket_of()).write.partitionBy(BUCKET).parquet(staging)
+            df.withColumn(BUCKET, self.bucket_of()).write.option("compression", COMPRESSION).partitionBy(BUCKET).parquet(staging)
             present = {int(name.split("=", 1)[1]) for name in list_dirs(self.spark, staging)
                        if name.startswith(f"{BUCKET}=")}
             layout = dict(previous)

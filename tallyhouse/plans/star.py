@@ -160,10 +160,10 @@ def fact_for_storage(fact: DataFrame) -> DataFrame:
     """The fact ordered by order date inside each task before it is written.
 
     Parquet keeps min/max statistics per row group, so date filters on the
-    stored fact skip row groups outside their range. The sort is per task;
-    nothing is shuffled.
+    stored fact skip row groups outside their range. An order's lines stay
+    together, which keeps the files small. The sort is per task; nothing is shuffled.
     """
-    return fact.sortWithinPartitions("order_date")
+    return fact.sortWithinPartitions("order_date", "order_key")
 
 
 def star_frames(src: Sources, supply_cost: bool = True) -> dict[str, DataFrame]:
