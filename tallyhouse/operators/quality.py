@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _any_null(cols: list[str]) -> Column:
@@ -52,13 +53,19 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
-    """Repeated non-NULL values of ``col`` with their ``occurrences``."""
-    return (
-        df.filter(F.col(col).isNotNull())
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .filter(F.col("occurrences") > 1)
-    )
+    """Repeated non-NULL values of ``col`` with their ``occurrences``.
+
+    Hashed keys are grouped as bytes, which shuffles half as much as their hex text.
+    """
+    rows = df.filter(F.col(col).isNotNull())
+    if df.schema[col].dataType != T.StringType():
+        return rows.groupBy(col).agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1)
+    # Text that its bytes do not give back exactly is grouped as it is.
+    is_hex = F.col(col).rlike("^([0-9a-f]{2})+\\z")
+    packed = F.when(is_hex, F.unhex(col)).otherwise(F.col(col).cast("binary"))
+    groups = rows.groupBy(is_hex.alias("_hex"), packed.alias("_value")).agg(F.count(F.lit(1)).alias("occurrences"))
+    value = F.when(F.col("_hex"), F.lower(F.hex("_value"))).otherwise(F.col("_value").cast("string"))
+    return groups.filter(F.col("occurrences") > 1).select(value.alias(col), "occurrences")
 
 
 def check_accepted_values(df: DataFrame, col: str, values: list[str]) -> DataFrame:

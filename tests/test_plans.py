@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.quality import check_unique
 from tallyhouse.plans import marts, profiling, quality, staging, star
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.sources.tables import Sources
@@ -104,6 +105,16 @@ def test_lines_are_shuffled_once_for_orders_and_costs(spark):
     assert len([part for part in exchanges if "order_line_item_comment" in part]) == 1
 
 
+def test_hashed_keys_are_shuffled_as_bytes_and_other_text_stays_itself(spark):
+    repeated = ["0a" * 16, "0A" * 16, "abc", "ab", "ab\n", "", "\u00ab", "'"]
+    rows = spark.createDataFrame([(v,) for v in repeated * 2 + ["0b" * 16, "\n", "27", None, None]], "k string")
+    found = check_unique(rows, "k")
+    assert sorted(tuple(r) for r in found.collect()) == sorted((v, 2) for v in repeated)
+    assert "unhex" in found._jdf.queryExecution().executedPlan().toString()
+    numbers = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "k long")
+    assert [tuple(r) for r in check_unique(numbers, "k").collect()] == [(1, 2)]
+
+
 def test_each_line_gets_the_cost_of_its_own_product_and_supplier(spark):
     lines = spark.createDataFrame(
         [(1, 7, 3, 1), (1, 7, 3, 2), (1, 7, 4, 3), (1, 8, 3, 4), (1, None, 3, 5), (1, 7, None, 6), (2, 7, 3, 1), (2, 7, 3, 1), (9, 7, 4, 1)],
