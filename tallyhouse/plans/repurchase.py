@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +52,9 @@ def repurchase_scores(orders: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     if examples.isEmpty():
         return now.select("o_custkey", "past_orders", "ordered_again", F.lit(0.5).alias("probability"))
     model = LogisticRegression(regParam=0.001).fit(examples)
-    scored = model.transform(assemble.transform(now))
-    chance = F.element_at(vector_to_array("probability"), -1)
-    return scored.select("o_custkey", "past_orders", "ordered_again", chance.alias("probability"))
+    # Only the fitted numbers go to the tasks: the model also holds its session, which Spark cannot send once a query has been observed in it.
+    score = sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)) + float(model.intercept)
+    return now.select("o_custkey", "past_orders", "ordered_again", (1 / (1 + F.exp(-score))).alias("probability"))
 
 
 def repurchase_scores_job(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,8 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.backlog import order_backlog_monthly
 from tallyhouse.plans.repairs import erase_deleted_customers
@@ -82,3 +84,11 @@ def test_chances_follow_habits_and_ignore_later_orders(spark):
 def test_chances_are_planned_without_subqueries(spark):
     orders = spark.createDataFrame([(k, k % 7, dt.date(1995 + k % 3, 1 + k % 12, 1)) for k in range(200)], "o_orderkey long, o_custkey long, o_orderdate date")
     assert "subquery" not in repurchase_scores(orders)._jdf.queryExecution().toString()
+
+
+def test_chances_are_found_after_a_query_was_observed(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    orders = spark.createDataFrame([(k, k % 7, dt.date(1995 + k % 3, 1 + k % 12, 1)) for k in range(200)], "o_orderkey long, o_custkey long, o_orderdate date")
+    found = repurchase_scores(orders).collect()
+    assert seen.get == {"n": 3} and len(found) == 7 and all(0 <= r.probability <= 1 for r in found)
