@@ -64,14 +64,20 @@ def measured_bytes(df: DataFrame) -> int:
 PLACE_SLICES = 4
 
 
-def _merged_in_place(target: DataFrame, net: DataFrame, keys: list[str], action_col: str, place: Column) -> DataFrame:
+def _merged_in_place(target: DataFrame, net: DataFrame, keys: list[str], action_col: str, place: Column | str) -> DataFrame:
     """``target``'s rows and the winners ``net`` with their ``_outcome``, brought together by ``place`` in one shuffle."""
     cols = target.columns
     changes = net.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in cols], F.col(action_col).alias("_action"), "_unmatched")
-    rows = target.select("*", F.lit(None).cast("string").alias("_action"), F.lit(False).alias("_unmatched")).union(changes)
-    # A place is cut into slices, so that several tasks share it.
-    rows = rows.withColumns({"_place": place, "_slice": F.pmod(F.hash(*keys), F.lit(PLACE_SLICES))}).repartition("_place", "_slice")
-    same_key = Window.partitionBy("_place", "_slice", *keys, "_unmatched")
+    rows = target.select("*", F.lit(None).cast("string").alias("_action"), F.lit(False).alias("_unmatched"))
+    if isinstance(place, str):
+        dealt = [place]
+        # Winners that lie by the key already stay where they are.
+        rows = rows.repartition(place).union(changes.repartition(place))
+    else:
+        # A place is cut into slices, so that several tasks share it.
+        dealt = ["_place", "_slice"]
+        rows = rows.union(changes).withColumns({"_place": place, "_slice": F.pmod(F.hash(*keys), F.lit(PLACE_SLICES))}).repartition(*dealt)
+    same_key = Window.partitionBy(*dict.fromkeys([*dealt, *keys]), "_unmatched")
     is_change = F.col("_action").isNotNull()
     winner = F.when(_null_key(keys), None).otherwise(F.max(F.when(is_change, F.struct("_action", *cols))).over(same_key))
     held = F.when(_null_key(keys), 0).otherwise(F.count_if(~is_change).over(same_key))
@@ -150,7 +156,7 @@ OUTCOMES = ["kept", "updated", "deleted", "inserted", "ignored"]
 
 def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], deletes: bool = True,
                   action_col: str = "action", broadcast_limit_bytes: int | None = BROADCAST_LIMIT_BYTES,
-                  persist_winners: bool = False, run_col: str | None = None, place: Column | None = None) -> MergeOutcome:
+                  persist_winners: bool = False, run_col: str | None = None, place: Column | str | None = None) -> MergeOutcome:
     """Apply a batch of changes to ``target`` by key.
 
     Without ``deletes`` only INSERT changes are considered. Matched INSERT
@@ -162,7 +168,7 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], delete
     are broadcast: the target is streamed through a left join without being
     shuffled, and inserts come from an anti join of the winners with the
     matched keys. Larger batches use a shuffled full outer join. With
-    ``place``, a value that follows from the keys, rows and winners meet where
+    ``place``, one of the keys or a value that follows from them, rows and winners meet where
     that value is dealt instead, whatever their sizes: the table is shuffled
     once, and the merged rows lie by ``place`` for a caller that writes them so.
     ``persist_winners`` keeps the (batch-sized) winners cached for the caller,
@@ -176,6 +182,9 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: list[str], delete
     types = {f.name: f.dataType for f in target.schema.fields}
     if not deletes:
         changes = changes.filter(F.col(action_col) == F.lit(INSERT))
+    if isinstance(place, str):
+        # The newest changes are found where their rows lie, so changes are shuffled once too.
+        changes = changes.repartition(place)
     winners = latest_per_key(changes, keys if run_col is None else [*keys, run_col], action_col=action_col)
     if persist_winners:
         winners = winners.persist()

@@ -18,7 +18,9 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.workspace import COMPRESSION, commit_folder, list_dirs, path_exists, read_text, write_text
+from tallyhouse.workspace import (
+    COMPRESSION, STAGING, commit_folder, ensure_namespace, list_dirs, path_exists, read_text, run_id, write_text,
+)
 
 MANIFEST = "_manifest.json"
 BUCKET = "_bucket"
@@ -95,17 +97,25 @@ class BucketedVersionedTable(VersionedTable):
     holding its current rows. A merge reads and rewrites the touched buckets
     alone, so its cost follows the batch, not the table. The bucket list is at
     most ``buckets`` entries long, whatever the data size.
+
+    With ``cluster_by``, one of the keys, the buckets are those of Spark's
+    ``bucketBy`` on that column. Joins and aggregates by it then need no shuffle
+    of the table, if it has as many buckets as the session has shuffle partitions.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 256,
-                 base: DataFrame | None = None):
+                 base: DataFrame | None = None, cluster_by: str | None = None):
         super().__init__(spark, root, base)
         self.keys = keys
         self.buckets = buckets
+        self.cluster_by = cluster_by
 
     def bucket_of(self):
         from pyspark.sql import functions as F
 
+        if self.cluster_by:
+            # The number that ``bucketBy`` gives a row.
+            return F.pmod(F.hash(F.col(self.cluster_by)), F.lit(self.buckets)).cast("int")
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def bucket_path(self, version: int, bucket: int) -> str:
@@ -140,7 +150,31 @@ class BucketedVersionedTable(VersionedTable):
         return self.spark.read.schema(schema).parquet(*paths)
 
     def read(self, version: int | None = None) -> DataFrame:
-        return self.read_buckets(None, version)
+        v = self.latest_version() if version is None else version
+        # Spark reads a table's buckets from one folder; rows of several versions are read as plain files.
+        if self.cluster_by is None or v is None or set(self.layout(v).values()) != {v}:
+            return self.read_buckets(None, v)
+        schema = self._schema(v)
+        ensure_namespace(self.spark, STAGING)
+        # Only a catalog entry tells Spark of the buckets. The rows stay readable without it.
+        name = f"{STAGING}.clustered_{run_id().replace('-', '_')}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{self.cluster_by}`) "
+                       f"INTO {self.buckets} BUCKETS LOCATION '{self.path(v)}'")
+        rows = self.spark.table(name).select(*schema.fieldNames())
+        self.spark.sql(f"DROP TABLE {name}")
+        return rows
+
+    def _write_rows(self, df: DataFrame, path: str) -> None:
+        writer = df.withColumn(BUCKET, self.bucket_of()).write.option("compression", COMPRESSION).partitionBy(BUCKET)
+        if self.cluster_by is None:
+            writer.parquet(path)
+            return
+        ensure_namespace(self.spark, STAGING)
+        # Spark writes buckets only through the catalog; dropping the entry of an external table keeps its files.
+        name = f"{STAGING}.clustered_{run_id().replace('-', '_')}"
+        writer.bucketBy(self.buckets, self.cluster_by).format("parquet").option("path", path).saveAsTable(name)
+        self.spark.sql(f"DROP TABLE {name}")
 
     def publish_buckets(self, df: DataFrame, version: int, touched: list[int], manifest=None,
                         extras: dict[str, DataFrame] | None = None) -> bool:
@@ -152,7 +186,7 @@ class BucketedVersionedTable(VersionedTable):
         schema = df.schema
 
         def write(staging: str) -> None:
-            df.withColumn(BUCKET, self.bucket_of()).write.option("compression", COMPRESSION).partitionBy(BUCKET).parquet(staging)
+            self._write_rows(df, staging)
             present = {int(name.split("=", 1)[1]) for name in list_dirs(self.spark, staging)
                        if name.startswith(f"{BUCKET}=")}
             layout = dict(previous)

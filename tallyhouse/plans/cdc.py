@@ -98,14 +98,15 @@ def apply_batch(entity: str, table: BucketedVersionedTable, changes: DataFrame,
             # At most ``table.buckets`` small integers reach the driver.
             touched = [r[0] for r in changes.select(table.bucket_of().alias("b")).distinct().collect()]
         target = table.read_buckets(touched)
-        outcome = merge_entity(entity, target, changes, persist_winners=True, run_col=run_col, place=table.bucket_of())
+        outcome = merge_entity(entity, target, changes, persist_winners=table.cluster_by is None, run_col=run_col,
+                               place=table.cluster_by or table.bucket_of())
         runs = {} if run_col is None else {"runs": run_list(entity, target, changes, outcome.winners, run_col)}
 
         def manifest() -> dict:
             counts = outcome.observed_counts()
             summary["message"] = f"Merged {counts['rows_merged']} rows."
             return {"entity": entity, "version": version, "changes_consumed": consumed, "bucket_count": table.buckets,
-                    "message": summary["message"], **counts, **runs,
+                    "cluster_by": table.cluster_by, "message": summary["message"], **counts, **runs,
                     "batches": {**done, source: [batch_id, version]}}
 
         published = table.publish_buckets(outcome.merged, version, touched, manifest,
@@ -124,17 +125,24 @@ MOST_BUCKETS = 1 << 14
 
 
 def entity_table(spark: SparkSession, entity: str, store: str, target: DataFrame,
-                 buckets: int | None = None) -> BucketedVersionedTable:
+                 buckets: int | None = None, cluster_by: str | None = None) -> BucketedVersionedTable:
     """The entity's merge target under ``store``, starting from ``target``.
 
     A new table gets as many buckets as its rows need, so that a batch of
     scattered keys rewrites a small part of a large table and a small table
-    stays in few files. An existing one keeps its number.
+    stays in few files. With ``cluster_by`` it gets one for each shuffle
+    partition, so that joins by that key read it without a shuffle. An existing
+    table keeps its number and its clustering.
     """
     base = conform(target, RAW_SCHEMAS[ENTITY_TABLES[entity]])
     table = BucketedVersionedTable(spark, store, ENTITY_KEYS[entity], base=base)
     latest = table.latest_version()
-    known = table.manifest(latest).get("bucket_count") if latest is not None else buckets
+    if latest is None:
+        table.cluster_by = cluster_by
+        known = buckets or (int(spark.conf.get("spark.sql.shuffle.partitions")) if cluster_by else None)
+    else:
+        manifest = table.manifest(latest)
+        table.cluster_by, known = manifest.get("cluster_by"), manifest.get("bucket_count")
     table.buckets = known or min(MOST_BUCKETS, 1 + base.count() // BUCKET_ROWS)
     return table
 
@@ -149,13 +157,14 @@ def not_merged(table: BucketedVersionedTable, feed: DataFrame) -> DataFrame:
 
 
 def merge_feed(spark: SparkSession, entity: str, target: DataFrame, feed: DataFrame,
-               store: str) -> DataFrame:
+               store: str, cluster_by: str | None = None) -> DataFrame:
     """Merge a feed's new files as one batch into what ``store`` holds, at first ``target``.
 
     Files merged into the store before are left out, so merging a feed again
-    changes nothing, its NULL keys included.
+    changes nothing, its NULL keys included. A new store is laid out by
+    ``cluster_by``, if given (see ``entity_table``).
     """
-    table = entity_table(spark, entity, store, target)
+    table = entity_table(spark, entity, store, target, cluster_by=cluster_by)
     merged, _ = apply_batch(entity, table, not_merged(table, feed), batch_id=0, source=run_id(), view=ENTITY_TABLES[entity])
     return merged
 

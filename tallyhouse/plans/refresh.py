@@ -20,6 +20,10 @@ from tallyhouse.streaming.ingest import ingest_files
 from tallyhouse.workspace import new_run_dir, save_table
 
 
+# Orders and lines meet by order key, so their merged tables are laid out by it and shuffled once.
+CLUSTER_BY = {"orders": "o_orderkey", "lineitem": "l_orderkey"}
+
+
 def staged_feed(spark: SparkSession, src: Sources, entity: str, stage_dir: str, run_dir: str) -> DataFrame:
     """The entity's landing feed plus its newly staged files, loaded as INSERTs after every existing row."""
     feed = src[f"landing_{entity}"]
@@ -39,7 +43,7 @@ def end_to_end_refresh(spark: SparkSession, root: str, stage_dir: str, run_dir:
     for entity in ENTITIES:
         feed = staged_feed(spark, src, entity, stage_dir, run_dir)
         table = ENTITY_TABLES[entity]
-        merged[table] = merge_feed(spark, entity, src[table], feed, f"{run_dir}/{table}")
+        merged[table] = merge_feed(spark, entity, src[table], feed, f"{run_dir}/{table}", CLUSTER_BY.get(entity))
     refreshed = src.with_tables(**merged)
     staging.publish_staging(refreshed)
     tables = build_star(refreshed)
@@ -52,7 +56,7 @@ def incremental_daily_sales_refresh(spark: SparkSession, root: str, run_dir: str
     src = Sources(spark, root)
     merged = {
         ENTITY_TABLES[e]: merge_feed(spark, e, src[ENTITY_TABLES[e]], src[f"landing_{e}"],
-                                     f"{run_dir}/{ENTITY_TABLES[e]}")
+                                     f"{run_dir}/{ENTITY_TABLES[e]}", CLUSTER_BY[e])
         for e in ("orders", "lineitem")
     }
     refreshed = src.with_tables(**merged)

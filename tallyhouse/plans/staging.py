@@ -166,9 +166,11 @@ def stg_order_line_item(lineitem: DataFrame, orders: DataFrame, partsupp: DataFr
         )
         key = ["order_key", "product_key", "supplier_key"]
         costs = li.select(*key).join(ps, (F.col("product_key") == ps["_pk"]) & (F.col("supplier_key") == ps["_sk"])).select(
-            *key, "supply_cost", F.lit(False).alias("_line"))
+            *key, "supply_cost")
         # Costs meet their lines where the order's rows lie, so the join with the orders and order-level aggregates need no further shuffle.
-        rows = li.withColumn("_line", F.lit(True)).unionByName(costs, allowMissingColumns=True).repartition("order_key")
+        # Spark leaves out the lines' own shuffle if they are stored in buckets of the order key.
+        rows = li.withColumn("_line", F.lit(True)).repartition("order_key").unionByName(
+            costs.repartition("order_key").withColumn("_line", F.lit(False)), allowMissingColumns=True)
         li = rows.withColumn("supply_cost", F.max("supply_cost").over(Window.partitionBy(*key))).filter("_line")
         columns.append("supply_cost")
     return li.join(o, F.col("order_key") == o["_ok"], "left").select(*columns)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import check_unique
 from tallyhouse.plans import marts, profiling, quality, staging, star
-from tallyhouse.sources.schemas import RAW_SCHEMAS
+from tallyhouse.plans.cdc import merge_feed
+from tallyhouse.plans.refresh import CLUSTER_BY
+from tallyhouse.sources.schemas import ENTITY_TABLES, RAW_SCHEMAS
 from tallyhouse.sources.tables import Sources
 
 from conftest import data_root
@@ -132,3 +135,23 @@ def test_each_line_gets_the_cost_of_its_own_product_and_supplier(spark):
     assert sorted((tuple(r) for r in got), key=repr) == sorted(
         [(1, 1, 5, 10), (1, 2, 5, 10), (1, 3, 5, 20), (1, 4, 5, None), (1, 5, 5, None), (1, 6, 5, None), (9, 1, None, 20)]
         + [(2, 1, 6, 10)] * 4, key=repr)
+
+
+def test_merged_lines_reach_their_orders_without_another_shuffle(spark):
+    src = Sources(spark, os.path.join(data_root(), "sf0.001"))
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    merged = {ENTITY_TABLES[e]: merge_feed(spark, e, src[ENTITY_TABLES[e]], src[f"landing_{e}"], f"{run}/{e}", CLUSTER_BY[e])
+              for e in ("orders", "lineitem")}
+    plain = {name: spark.createDataFrame(rows.collect(), rows.schema) for name, rows in merged.items()}
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        lines = staging.staging_views(src.with_tables(**merged))["stg_order_line_item"]
+        plan = lines._jdf.queryExecution().explainString(formatted)
+        expected = staging.staging_views(src.with_tables(**plain))["stg_order_line_item"]
+        assert sorted(map(tuple, lines.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    exchanges = [part for part in plan.split("\n\n") if ") Exchange\n" in part]
+    assert exchanges and not [part for part in exchanges if "l_comment" in part or "order_line_item_comment" in part or "o_orderdate" in part]

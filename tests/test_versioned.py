@@ -91,3 +91,24 @@ def test_consumed_files_clear_pending_changes(spark):
     consumed = spark.read.parquet(table.consumed_path(0))
     row = pending_changes({"customer": feed}, consumed_files=consumed).first()
     assert (row["pending_rows"], row["pending_files"], row["oldest_pending"]) == (1, 1, T2)
+
+
+def test_a_clustered_store_is_not_shuffled_by_its_key_and_takes_later_batches(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    target = spark.createDataFrame([(k, f"n{k}", "a", 1, "p", None, "s", "c") for k in [*range(200), 7, None]], SCHEMA)
+    first = spark.createDataFrame([_change(1, "one", T1, "f1", "INSERT"), _change(1, "late", T2, "f1", "INSERT"), _change(2, None, T1, "f1", "DELETE"),
+                                   _change(None, "none", T1, "f1", "INSERT"), _change(500, "new", T1, "f1", "INSERT")], CHANGES)
+    second = spark.createDataFrame([_change(7, "seven", T2, "f2", "INSERT")], CHANGES)
+    names = spark.catalog.listTables("staging") if spark.catalog.databaseExists("staging") else []
+    merged = merge_feed(spark, "customer", target, first, f"{root}/t", "c_custkey")
+    once = merge_changes(target, first, ["c_custkey"]).merged
+    assert _rows(merged) == _rows(once)
+    per_key = merged.groupBy("c_custkey").count()
+    assert "Exchange" not in per_key._jdf.queryExecution().executedPlan().toString()
+    assert _rows(per_key) == _rows(once.groupBy("c_custkey").count())
+    # A later batch rewrites the bucket of its key only.
+    again = merge_feed(spark, "customer", target, second, f"{root}/t", "c_custkey")
+    assert _rows(again) == _rows(merge_changes(once, second, ["c_custkey"]).merged)
+    table = BucketedVersionedTable(spark, f"{root}/t", ["c_custkey"])
+    assert sorted(table.layout().values()).count(1) == 1
+    assert [t.name for t in spark.catalog.listTables("staging") if not t.isTemporary] == [t.name for t in names if not t.isTemporary]
